@@ -35,21 +35,21 @@ def load_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean review table: valid stars, one row per review id; invalid rows are quarantined
     with a reason. Both tables are rewritten on every run."""
     clean, quarantine = R.split_valid_reviews(_reviews(spark, data_dir))
-    store.write_table(quarantine, session.output_path(spark, "review_quarantine"))
-    return store.write_and_reload(spark, clean, session.output_path(spark, "reviews_clean"))
+    store.write_table(quarantine, session.data_output_path(spark, data_dir, "review_quarantine"))
+    return store.write_and_reload(spark, clean, session.data_output_path(spark, data_dir, "reviews_clean"))
 
 
 def load_venue_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business table with category lists, restaurant flag and integer price."""
     return store.write_and_reload(
-        spark, R.clean_venues(_venues(spark, data_dir)), session.output_path(spark, "venues_clean")
+        spark, R.clean_venues(_venues(spark, data_dir)), session.data_output_path(spark, data_dir, "venues_clean")
     )
 
 
 def load_reviewer_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """User table with parsed join date, friend count and elite years."""
     users = R.clean_reviewers(read_table(spark, data_dir, "reviewers"))
-    return store.write_and_reload(spark, users, session.output_path(spark, "reviewers_clean"))
+    return store.write_and_reload(spark, users, session.data_output_path(spark, data_dir, "reviewers_clean"))
 
 
 def select_venues(

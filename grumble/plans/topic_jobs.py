@@ -261,7 +261,7 @@ def topic_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_overlap_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, recall and precision of topic overlap and rating baselines; written as a table."""
     card = TP.scorecard(topic_overlap_scores(spark, data_dir))
-    return store.write_and_reload(spark, card, session.output_path(spark, "scorecards", "stand_in"))
+    return store.write_and_reload(spark, card, session.data_output_path(spark, data_dir, "scorecards", "stand_in"))
 
 
 def user_topic_flags(
@@ -325,8 +325,9 @@ def topic_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 # Fitted topic models
 
 
-def model_path(spark: SparkSession, config: TM.TopicConfig = TM.TFIDF_TOPICS) -> str:
-    return session.output_path(spark, "models", f"topics_{config.name}")
+def model_path(spark: SparkSession, data_dir: str,
+               config: TM.TopicConfig = TM.TFIDF_TOPICS) -> str:
+    return session.data_output_path(spark, data_dir, "models", f"topics_{config.name}")
 
 
 def _training_docs(spark, data_dir):
@@ -339,7 +340,7 @@ def fit_and_save_topics(
 ) -> PipelineModel:
     """Fit a topic model on the training part, save it and export its tables."""
     model = TM.fit_topic_model(_training_docs(spark, data_dir), config)
-    path = model_path(spark, config)
+    path = model_path(spark, data_dir, config)
     model.write().overwrite().save(path)
     for name, table in TM.model_tables(spark, model).items():
         store.write_table(table, f"{path}_tables/{name}")
@@ -349,7 +350,7 @@ def fit_and_save_topics(
 def load_topics(spark: SparkSession, data_dir: str,
                 config: TM.TopicConfig = TM.TFIDF_TOPICS) -> PipelineModel:
     """The saved topic model, fitted first when none has been saved yet."""
-    path = model_path(spark, config)
+    path = model_path(spark, data_dir, config)
     if store.path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
     return fit_and_save_topics(spark, data_dir, config)
@@ -383,7 +384,7 @@ def evaluate_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     compare with rating baselines. Saves the model and writes the scorecard table."""
     model = fit_and_save_topics(spark, data_dir, TM.TFIDF_TOPICS)
     card = model_scorecard(spark, data_dir, model)
-    return store.write_and_reload(spark, card, session.output_path(spark, "scorecards", "tfidf"))
+    return store.write_and_reload(spark, card, session.data_output_path(spark, data_dir, "scorecards", "tfidf"))
 
 
 def compare_topic_models(
@@ -399,7 +400,7 @@ def compare_topic_models(
     out = cards[0]
     for c in cards[1:]:
         out = out.unionByName(c)
-    return store.write_and_reload(spark, out, session.output_path(spark, "scorecards", "compare"))
+    return store.write_and_reload(spark, out, session.data_output_path(spark, data_dir, "scorecards", "compare"))
 
 
 def first_scraped_records(scraped: DataFrame) -> DataFrame:

@@ -70,3 +70,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path for one run's snapshot, so a job never overwrites what it reads."""
     return "/".join([output_root(spark), *parts, f"run-{uuid.uuid4().hex[:12]}"])
+
+
+def dataset_key(data_dir: str) -> str:
+    """A folder name that tells outputs of different input folders apart."""
+    import hashlib
+
+    clean = data_dir.rstrip("/")
+    name = clean.rsplit("/", 1)[-1] or "data"
+    return f"{name}-{hashlib.md5(clean.encode()).hexdigest()[:8]}"
+
+
+def data_output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Path of a named output derived from the tables in ``data_dir``."""
+    return output_path(spark, dataset_key(data_dir), *parts)

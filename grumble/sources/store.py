@@ -34,3 +34,25 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
+
+
+def insert_if_absent(spark: SparkSession, batch: DataFrame, key: str, path: str) -> DataFrame:
+    """Append to the collection at ``path`` only the batch rows whose key is not there yet, so
+    replaying a batch adds nothing; returns the collection."""
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).select(key)
+        fresh = batch.join(existing, key, "left_anti")
+        fresh.write.mode("append").parquet(path)
+    else:
+        batch.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
