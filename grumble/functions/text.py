@@ -7,6 +7,7 @@ vocabulary and joined back, never once per token occurrence.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterable
 
@@ -15,6 +16,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+try:
+    from pyspark import cloudpickle
+
+    # Ship this module's functions to Python workers by value, so executors need not have the
+    # package installed for the UDFs below to run.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 # The English stop-word list of the NLTK corpus, in its published order. Tokens only ever hold
 # letters, so the entries with apostrophes never match; they are kept to keep the list whole.
 ENGLISH_STOP_WORDS = (

@@ -19,6 +19,7 @@ from grumble.functions import text as X
 from grumble.operators import relational as R
 from grumble.operators import topic_models as TM
 from grumble.operators import topics as TP
+from grumble.plans import ingest_jobs as IJ
 from grumble.plans.review_jobs import restaurant_reviews
 from grumble.sources import store
 from grumble.sources.tables import read_table
@@ -403,25 +404,13 @@ def compare_topic_models(
     return store.write_and_reload(spark, out, session.data_output_path(spark, data_dir, "scorecards", "compare"))
 
 
-def first_scraped_records(scraped: DataFrame) -> DataFrame:
-    """One record per scraped review id: the earliest scraped, ties by text, then the rest."""
-    order = F.struct("scraped_at", "text", "rating", "category", "date", "alias", "user_id", "biz_id")
-    return (
-        scraped.groupBy("id")
-        .agg(F.min(order).alias("r"))
-        .select("id", "r.*")
-        .select("id", "rating", "text", "category", "date", "alias", "user_id", "biz_id",
-                "scraped_at")
-    )
-
-
 def assign_topics_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic of every restaurant review and every scraped review under the saved model."""
     model = load_topics(spark, data_dir)
     reviews = restaurant_reviews(spark, data_dir).select(
         F.lit("review").alias("kind"), F.col("review_id").alias("id"), "text"
     )
-    scraped = first_scraped_records(read_table(spark, data_dir, "scraped_reviews")).select(
+    scraped = IJ.first_scraped_records(read_table(spark, data_dir, "scraped_reviews")).select(
         F.lit("scraped").alias("kind"), "id", "text"
     )
     docs = reviews.unionByName(scraped).select("kind", "id", X.tokens(F.col("text")).alias("tokens"))
