@@ -198,3 +198,101 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.rmse_rows(
         rows, F.col("stars"), {"business_rating": F.col("rating"), "constant_3_6": F.lit(3.6)}
     )
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return; tests compare the
+# jobs with it over the same tables.
+
+RESTAURANT_REVIEWS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews)
+SELECT r.review_id, r.user_id, r.business_id, r.stars, v.stars AS rating,
+       r.stars < 3 AS bad, r.text
+FROM r JOIN venues v ON r.business_id = v.business_id
+WHERE coalesce(contains(v.categories, 'Restaurants'), false)
+"""
+
+TABLE_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM reviews)
+SELECT 'review_rows' AS measure, (SELECT count(*) FROM reviews)::BIGINT AS value
+UNION ALL SELECT 'reviews', (SELECT count(*) FROM d)
+UNION ALL SELECT 'review_users', (SELECT count(DISTINCT user_id) FROM d)
+UNION ALL SELECT 'review_businesses', (SELECT count(DISTINCT business_id) FROM d)
+UNION ALL SELECT 'orphan_reviews',
+  (SELECT count(*) FROM d WHERE business_id NOT IN (SELECT business_id FROM venues))
+UNION ALL SELECT 'venues', (SELECT count(*) FROM venues)
+UNION ALL SELECT 'restaurants',
+  (SELECT count(*) FROM venues WHERE coalesce(contains(categories, 'Restaurants'), false))
+UNION ALL SELECT 'reviewers', (SELECT count(*) FROM reviewers)
+UNION ALL SELECT 'bad_reviews', (SELECT count(*) FROM d WHERE stars < 3)
+"""
+
+ACTIVITY_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM reviews)
+SELECT 'user' AS kind, user_id AS id, count(*) AS n_reviews FROM d GROUP BY user_id
+HAVING count(*) >= 5
+UNION ALL
+SELECT 'business', business_id, count(*) FROM d GROUP BY business_id HAVING count(*) >= 5
+"""
+
+RATING_HISTOGRAM_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM reviews), rr AS ({RESTAURANT_REVIEWS_SQL})
+SELECT 'all' AS scope, stars, count(*) AS n_reviews FROM d GROUP BY stars
+UNION ALL SELECT 'restaurant', stars, count(*) FROM rr GROUP BY stars
+"""
+
+RATING_MOMENTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM reviews WHERE stars IS NOT NULL)
+SELECT business_id, count(*) AS n, avg(stars) AS mean_stars,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(stars) END AS stddev_stars
+FROM d GROUP BY business_id
+"""
+
+SELECT_VENUES_SQL = """
+SELECT business_id, name, city, review_count, stars FROM venues
+WHERE city = 'Glenmoor' AND review_count > 10 AND review_count < 500
+"""
+
+REVIEWS_BY_BUSINESS_SQL = """
+SELECT v.business_id, r.review_id, r.user_id, r.stars
+FROM venues v LEFT JOIN (SELECT DISTINCT * FROM reviews) r ON v.business_id = r.business_id
+"""
+
+CONDITIONAL_MEANS_SQL = f"""
+WITH rr AS ({RESTAURANT_REVIEWS_SQL})
+SELECT 'le3' AS "group", count(*) AS n, avg(rating) AS mean_rating, avg(stars) AS mean_stars
+FROM rr WHERE stars <= 3
+UNION ALL
+SELECT 'ge3', count(*), avg(rating), avg(stars) FROM rr WHERE stars >= 3
+"""
+
+THRESHOLD_ACCURACY_SQL = f"""
+WITH rr AS ({RESTAURANT_REVIEWS_SQL}),
+cuts AS (SELECT 1 + 0.5 * i AS cut FROM range(9) t(i))
+SELECT cut::DOUBLE AS cut, avg(CASE WHEN (stars < cut) = (rating < cut) THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(*) AS n
+FROM rr, cuts WHERE stars IS NOT NULL GROUP BY cut
+"""
+
+BASELINE_RMSE_SQL = f"""
+WITH rr AS ({RESTAURANT_REVIEWS_SQL})
+SELECT 'business_rating' AS model, sqrt(avg((rating - stars) ^ 2)) AS rmse, count(*) AS n
+FROM rr WHERE stars IS NOT NULL
+UNION ALL
+SELECT 'constant_3_6', sqrt(avg((3.6 - stars) ^ 2)), count(*) FROM rr WHERE stars IS NOT NULL
+"""
+
+WEIGHTED_F1_SQL = f"""
+WITH rr AS ({RESTAURANT_REVIEWS_SQL}),
+c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE stars < 4 AND rating < 4) AS tt,
+         count(*) FILTER (WHERE stars < 4 AND NOT rating < 4) AS tf,
+         count(*) FILTER (WHERE NOT stars < 4 AND rating < 4) AS ft,
+         count(*) FILTER (WHERE NOT stars < 4 AND NOT rating < 4) AS ff
+  FROM rr WHERE stars IS NOT NULL)
+SELECT ((tt + tf) * (2.0 * tt / nullif(2 * tt + ft + tf, 0))
+        + (ft + ff) * (2.0 * ff / nullif(2 * ff + tf + ft, 0))) / n AS weighted_f1,
+       (tt + ff) / n::DOUBLE AS accuracy, n
+FROM c
+"""

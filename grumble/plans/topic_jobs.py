@@ -415,3 +415,90 @@ def assign_topics_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     docs = reviews.unionByName(scraped).select("kind", "id", X.tokens(F.col("text")).alias("tokens"))
     return TM.assign_topics(model, docs, ["kind", "id"])
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the stand-in topic jobs; tests compare the jobs with it.
+
+
+def _bucket_sql(salt: str) -> str:
+    return f"(CAST('0x' || substr(md5('{salt}:' || review_id), 1, 8) AS BIGINT) % 1000)"
+
+
+PROFILE_SET_SQL = f"""
+SELECT * FROM ({{restaurant}}) rr
+WHERE bad AND {_bucket_sql('sample')} < 127 AND {_bucket_sql('split')} < 900
+"""
+
+
+def _profiles_sql(restaurant_sql: str) -> str:
+    profile = PROFILE_SET_SQL.format(restaurant=restaurant_sql)
+    return f"""
+    WITH p AS ({profile}),
+    t AS (SELECT user_id, business_id, CAST(length(text) % 18 AS INTEGER) AS topic
+          FROM p WHERE text IS NOT NULL)
+    SELECT 'user' AS kind, user_id AS id, list_sort(list_distinct(list(topic))) AS topics
+    FROM t GROUP BY user_id
+    UNION ALL
+    SELECT 'business', business_id, list_sort(list_distinct(list(topic))) FROM t GROUP BY business_id
+    """
+
+
+def _user_business_topics_sql() -> str:
+    from grumble.plans.review_jobs import RESTAURANT_REVIEWS_SQL
+
+    return _profiles_sql(RESTAURANT_REVIEWS_SQL)
+
+
+USER_BUSINESS_TOPICS_SQL = _user_business_topics_sql()
+
+
+def _overlap_sql() -> str:
+    from grumble.plans.review_jobs import RESTAURANT_REVIEWS_SQL as rr_sql
+
+    profile = PROFILE_SET_SQL.format(restaurant=rr_sql)
+    return f"""
+    WITH rr AS ({rr_sql}), prof AS ({USER_BUSINESS_TOPICS_SQL}), p AS ({profile})
+    SELECT rr.review_id, rr.stars, rr.rating,
+           CAST(len(list_intersect(u.topics, b.topics)) AS INTEGER) AS similar,
+           len(list_intersect(u.topics, b.topics)) > 0 AS pred,
+           rr.stars < 3 AS act, rr.rating < 3 AS base, rr.rating < 3.5 AS base_35
+    FROM rr
+    JOIN prof u ON u.kind = 'user' AND u.id = rr.user_id
+    JOIN prof b ON b.kind = 'business' AND b.id = rr.business_id
+    WHERE rr.stars IS NOT NULL AND rr.review_id NOT IN (SELECT review_id FROM p)
+    """
+
+
+TOPIC_OVERLAP_SCORES_SQL = _overlap_sql()
+
+TOPIC_OVERLAP_SCORECARD_SQL = f"""
+WITH s AS ({TOPIC_OVERLAP_SCORES_SQL}),
+preds AS (
+  SELECT 'pred' AS predictor, pred AS p, act FROM s
+  UNION ALL SELECT 'base', base, act FROM s
+  UNION ALL SELECT 'base_35', base_35, act FROM s
+  UNION ALL SELECT 'combo_base', pred OR base, act FROM s
+  UNION ALL SELECT 'combo_35', pred OR base_35, act FROM s)
+SELECT predictor,
+  coalesce(count(*) FILTER (WHERE p = act) / nullif(count(*), 0)::DOUBLE, 0) AS accuracy,
+  coalesce(count(*) FILTER (WHERE p AND act) / nullif(count(*) FILTER (WHERE act), 0)::DOUBLE, 0)
+    AS recall,
+  coalesce(count(*) FILTER (WHERE p AND act) / nullif(count(*) FILTER (WHERE p), 0)::DOUBLE, 0)
+    AS precision
+FROM preds GROUP BY predictor
+"""
+
+
+def _topic_sizes_sql() -> str:
+    from grumble.plans.review_jobs import RESTAURANT_REVIEWS_SQL as rr_sql
+
+    return f"""
+    WITH t AS (SELECT CAST(length(text) % 18 AS INTEGER) AS topic FROM ({rr_sql}) rr
+               WHERE bad AND text IS NOT NULL)
+    SELECT topic, count(*) AS n_reviews, count(*) / (SELECT count(*) FROM t)::DOUBLE AS share
+    FROM t GROUP BY topic
+    """
+
+
+TOPIC_SIZES_SQL = _topic_sizes_sql()

@@ -49,16 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def output_root(spark: SparkSession) -> str:
     """Folder where jobs write their tables and models.
 
-    ``grumble.output.dir`` wins; otherwise a ``grumble`` folder inside the checkpoint folder.
+    ``grumble.output.dir`` wins; otherwise a ``grumble`` folder inside the checkpoint folder the
+    cluster names, and failing that inside the session's warehouse folder.
     """
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder before running jobs"
-        )
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/grumble"
 
 

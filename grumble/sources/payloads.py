@@ -75,8 +75,10 @@ BUSINESS_COLUMNS = [
 ]
 
 
-def first_businesses(candidates: DataFrame) -> DataFrame:
-    """The first-seen record of each business id, plus url and image_url for display."""
+def first_businesses(candidates: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """The first-seen record of each business id, plus url and image_url for display (and the
+    winning arrival order when ``keep_arrival``)."""
+    extra = [F.col("arrival")] if keep_arrival else []
     record = F.struct(
         F.col("b.alias").alias("alias"),
         F.col("b.name").alias("name"),
@@ -95,6 +97,7 @@ def first_businesses(candidates: DataFrame) -> DataFrame:
         F.col("location").alias("search_location"),
         F.col("b.url").alias("url"),
         F.col("b.image_url").alias("image_url"),
+        *extra,
     )
     return (
         candidates.filter(F.col("b.id").isNotNull())
@@ -137,8 +140,9 @@ REVIEW_COLUMNS = [
 ]
 
 
-def first_reviews(candidates: DataFrame) -> DataFrame:
-    """The first-seen record of each review id."""
+def first_reviews(candidates: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """The first-seen record of each review id (with its arrival order when ``keep_arrival``)."""
+    extra = [F.col("arrival")] if keep_arrival else []
     record = F.struct(
         F.col("business_id"),
         F.col("r.user.id").alias("user_id"),
@@ -148,6 +152,7 @@ def first_reviews(candidates: DataFrame) -> DataFrame:
         F.col("r.url").alias("url"),
         C.last_segment(F.col("r.url")).alias("alias"),
         F.col("fetch_id"),
+        *extra,
     )
     return (
         candidates.filter(F.col("r.id").isNotNull())
