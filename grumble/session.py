@@ -17,7 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-OUTPUT_CONF = "grumble.output.dir"
+OUTPUT_CONF = "spark.grumble.output.dir"
 
 
 def build_session(master: str | None = None, app: str = "grumble", **conf: str) -> SparkSession:

@@ -39,7 +39,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
-            "grumble.output.dir": f"{scratch}/out",
+            "spark.grumble.output.dir": f"{scratch}/out",
+            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
