@@ -104,7 +104,7 @@ def cross_validate_topic(
     else:
         est, params = _boosted(boosted, weighted)
     cv = CrossValidator(
-        estimator=est, estimatorParamMaps=params, evaluator=_evaluator(), foldCol="fold",
+        estimator=est, estimatorParamMaps=params, evaluator=_evaluator(), foldCol="fold", numFolds=5,
         parallelism=parallelism, seed=179,
     )
     fitted = cv.fit(rows)

@@ -194,13 +194,16 @@ def topic_probabilities(spark: SparkSession, data_dir: str, active: Sequence[int
     return out
 
 
-def places_to_avoid_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def places_to_avoid_by_attributes(
+    spark: SparkSession, data_dir: str, active: Sequence[int] = ACTIVE,
+    forest: CL.ForestGrid = CL.ForestGrid(),
+) -> DataFrame:
     """Places-to-avoid for every request with flags from the attribute classifiers: a topic is
     flagged when its probability exceeds the threshold calibrated on held-out restaurants."""
-    holdout = fit_topic_classifiers(spark, data_dir)
+    holdout = fit_topic_classifiers(spark, data_dir, active, forest)
     thresholds = FE.calibrate_thresholds(holdout.select("topic", "label", "p"), 0.35, 0.01)
     store.write_table(thresholds, session.data_output_path(spark, data_dir, "models", "topic_classifiers", "thresholds"))
-    probs = topic_probabilities(spark, data_dir)
+    probs = topic_probabilities(spark, data_dir, active)
     flagged = FE.flag_topics(probs, thresholds).select(
         "business_id", F.col("flagged").alias("flags")
     )
