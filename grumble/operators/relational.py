@@ -62,7 +62,7 @@ def clean_reviewers(reviewers: DataFrame) -> DataFrame:
     ).otherwise(F.array_sort(F.array_distinct(elite)))
     return reviewers.select(
         "user_id",
-        F.try_to_date(F.col("member_since"), F.lit("yyyy-MM-dd")).alias("since"),
+        F.try_to_date(F.col("member_since"), "yyyy-MM-dd").alias("since"),
         friend_count.cast("int").alias("friend_count"),
         elite_years.alias("elite_years"),
         "review_count",
