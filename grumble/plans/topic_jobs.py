@@ -181,12 +181,18 @@ def build_vocabulary(
 
 
 def _weights(spark, data_dir, min_df=5, size=5000, min_doc_freq=7):
-    docs = _bad_docs(spark, data_dir)
-    terms = TP.document_terms(docs)
+    """Documents and their term weights. The tokenized documents and term counts are written
+    once to the work folder and read back, so the several consumers below share one pass over
+    the text and a short lineage."""
+    work = session.data_output_path(spark, data_dir, "work")
+    docs = store.write_and_reload(
+        spark, _bad_docs(spark, data_dir).drop("tokens").withColumn(
+            "tokens", X.tokens(F.col("text"))), f"{work}/bad_review_docs"
+    )
+    terms = store.write_and_reload(spark, TP.document_terms(docs), f"{work}/bad_review_terms")
     vocab = TP.build_vocabulary(terms, min_df, size)
     n_docs = docs.agg(F.count("*").alias("n_docs"))
-    return docs, TP.term_weights(terms.join(vocab.select("term"), "term", "left_semi"),
-                                 vocab, n_docs, min_doc_freq)
+    return docs, TP.term_weights(terms, vocab, n_docs, min_doc_freq)
 
 
 def term_weights(
