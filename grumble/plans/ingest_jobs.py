@@ -262,7 +262,10 @@ def predict_bad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     meet the topics flagged for the business."""
     scraped = _scraped(spark, data_dir)
     by_alias = api_businesses(spark, data_dir).groupBy("alias").agg(F.min("id").alias("business_id"))
-    first = first_scraped_records(scraped).join(by_alias, "alias")
+    matched = scraped.join(by_alias, "alias")
+    first = matched.groupBy("id").agg(
+        F.min(F.struct("scraped_at", "text", "rating", "user_id", "business_id")).alias("r")
+    ).select("id", "r.rating", "r.user_id", "r.business_id")
     users = profile_new_users(spark, data_dir).select("user_id", "topics")
     flags = business_flags(spark, data_dir)
     joined = first.join(users, "user_id", "left").join(flags, "business_id", "left")
