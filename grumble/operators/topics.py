@@ -27,15 +27,22 @@ def with_buckets(df: DataFrame, key: str = "review_id") -> DataFrame:
     })
 
 
+def in_profile_set(sample_below: int = 127, split_below: int = 900):
+    """Whether a restaurant review belongs to the profile set: bad, in the repeatable sample and
+    in the profile part of the split. A row-level predicate, so membership needs no join."""
+    return F.coalesce(
+        F.col("bad")
+        & (C.hash_bucket(SAMPLE_SALT, "review_id") < sample_below)
+        & (C.hash_bucket(SPLIT_SALT, "review_id") < split_below),
+        F.lit(False),
+    )
+
+
 def profile_reviews(
     restaurant: DataFrame, sample_below: int = 127, split_below: int = 900
 ) -> DataFrame:
     """Bad restaurant reviews in the repeatable sample and in the profile part of the split."""
-    return (
-        restaurant.filter(F.col("bad"))
-        .filter(C.hash_bucket(SAMPLE_SALT, "review_id") < sample_below)
-        .filter(C.hash_bucket(SPLIT_SALT, "review_id") < split_below)
-    )
+    return restaurant.filter(in_profile_set(sample_below, split_below))
 
 
 def training_reviews(restaurant: DataFrame) -> DataFrame:
@@ -69,13 +76,15 @@ def topic_profiles(assigned: DataFrame) -> DataFrame:
 
 
 def overlap_scores(
-    restaurant: DataFrame, profile_ids: DataFrame, profiles: DataFrame, below: float = 3
+    restaurant: DataFrame, profile_ids: DataFrame | None, profiles: DataFrame, below: float = 3
 ) -> DataFrame:
     """For each rated restaurant review outside the profile set whose user and business both
     have a profile: shared topics and the predictor flags.
 
     Profiles are one row per id with a topic array, so matching is two equi-joins and an array
-    intersection instead of a users x businesses fan-out and regrouping.
+    intersection instead of a users x businesses fan-out and regrouping. With ``profile_ids``
+    None, the profile set is the row predicate :func:`in_profile_set`, which replaces an
+    anti-join (and a second pass over the reviews) by a filter.
     """
     users = profiles.filter(F.col("kind") == "user").select(
         F.col("id").alias("user_id"), F.col("topics").alias("user_topics")
@@ -83,9 +92,14 @@ def overlap_scores(
     businesses = profiles.filter(F.col("kind") == "business").select(
         F.col("id").alias("business_id"), F.col("topics").alias("business_topics")
     )
+    rated = restaurant.filter(F.col("stars").isNotNull())
+    outside = (
+        rated.filter(~in_profile_set())
+        if profile_ids is None
+        else rated.join(profile_ids.select("review_id"), "review_id", "left_anti")
+    )
     evaluated = (
-        restaurant.filter(F.col("stars").isNotNull())
-        .join(profile_ids.select("review_id"), "review_id", "left_anti")
+        outside
         .join(users, "user_id")
         .join(businesses, "business_id")
     )

@@ -262,7 +262,7 @@ def topic_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared stand-in topics of user and business for each held-out restaurant review."""
     restaurant = restaurant_reviews(spark, data_dir)
     profile = TP.profile_reviews(restaurant)
-    return TP.overlap_scores(restaurant, profile, TP.topic_profiles(TP.stand_in_assigned(profile)))
+    return TP.overlap_scores(restaurant, None, TP.topic_profiles(TP.stand_in_assigned(profile)))
 
 
 def topic_overlap_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def model_scorecard(
     profile = TP.profile_reviews(restaurant)
     docs = profile.select("review_id", "user_id", "business_id", X.tokens(F.col("text")).alias("tokens"))
     assigned = TM.assign_topics(model, docs, ["review_id", "user_id", "business_id"])
-    return TP.scorecard(TP.overlap_scores(restaurant, profile, TP.topic_profiles(assigned)))
+    return TP.scorecard(TP.overlap_scores(restaurant, None, TP.topic_profiles(assigned)))
 
 
 def evaluate_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
