@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +32,6 @@ def build_session(master: str | None = None, app: str = "grumble", **conf: str)
     return builder.getOrCreate()
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Set the runtime-changeable recommended settings on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     sc = spark.sparkContext
@@ -46,17 +42,30 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return current.rstrip("/") if current else None
 
 
+@functools.cache
+def _scratch_of(application: str) -> str:
+    return tempfile.mkdtemp(prefix="grumble-")
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder where jobs write their tables and models.
 
-    ``grumble.output.dir`` wins; otherwise a ``grumble`` folder inside the checkpoint folder the
-    cluster names, and failing that inside the session's warehouse folder.
+    ``spark.grumble.output.dir`` wins; otherwise it is a ``grumble`` folder inside the checkpoint
+    folder the cluster names. Without either, only a session that runs in one process may go on:
+    it gets a temporary folder of its own. On a cluster executors would not see each other's
+    files there, so the job stops with an error instead.
     """
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/grumble"
+    root = checkpoint_root(spark)
+    if root:
+        return f"{root}/grumble"
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return _scratch_of(spark.sparkContext.applicationId)
+    raise ValueError(
+        f"name a folder that all executors share in {OUTPUT_CONF} or spark.checkpoint.dir")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grumble import session
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
@@ -27,6 +29,16 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def snapshot(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder under the shared output root and return it
+    read back: the lineage is cut, a lost executor costs no recomputation before this point, and
+    no later run overwrites it."""
+    spark = df.sparkSession
+    path = session.run_path(spark, "work", name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV export with a header; arrays must be turned into text by the caller."""
     df.write.mode("overwrite").option("header", True).csv(path)
