@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grumble.llm.language_model import score_texts
 from grumble.llm.near_text import near_duplicates
+from grumble.llm.near_vectors import near_vectors
 from grumble.llm.packing import pack_documents
 from grumble.llm.private_data import BASE_KINDS, private_spans
 
@@ -33,3 +35,17 @@ def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = _documents(spark, data_dir).select("doc_id", private_spans("text").alias("found"))
     return found.select(
         "doc_id", *(f"found.n_{x}" for x in BASE_KINDS), F.sha2("found.base", 256).alias("base_sha256"), "found.spans")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word model learnt from six sevenths of them."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
+    return score_texts(docs).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to nearly equal ones of its label, its group, and whether it is the
+    one of the group to keep."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return near_vectors(vectors).withColumnRenamed("id", "vec_id")

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 #: White space at the edge of a part or beside other white space.
 _LOOSE_SPACE = re.compile(r"^\0?\s|\s\s|\s$")
 #: Distinct text parts whose ids a worker remembers (about 220 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
+#: Signs that end a part; after a letter or digit they are tokens of their own.
+_TAIL = ".,;:!?%&$#*)\"'"
 #: Parts encoded in one string.
 JOINED = 2000
 #: Sequence numbers that one partition may use.
@@ -62,9 +64,9 @@ class PieceEncoder:
             ids = self._encode([lines])[0]
             breaks = np.append(np.flatnonzero(ids == self.newline[0]), len(ids))
             ends = breaks[np.cumsum([x.count("\n") + 1 for x in some]) - 1].tolist()
-            start = 0
+            raw, start = ids.tobytes(), 0
             for part, end in zip(some, ends, strict=True):
-                self.known[part] = ids[start:end].tobytes()
+                self.known[part] = raw[4 * start : 4 * end]
                 start = end + 1
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -73,8 +75,14 @@ class PieceEncoder:
             self.known = {}
         new = set().union(*cut).difference(self.known)
         odd = {x for x in new if not x.lstrip("\0") or _LOOSE_SPACE.search(x)}
-        self._learn(list(new - odd))
+        ended = {}
+        for part in new - odd:
+            stem = part.rstrip(_TAIL)
+            if len(stem) < len(part) and stem[-1:].isalnum():
+                ended[part] = stem, "\0" + part[len(stem) :]
+        self._learn(list((new - odd - ended.keys()).union(*ended.values()).difference(self.known)))
         find = self.known.__getitem__
+        self.known.update([(part, find(stem) + find(tail)) for part, (stem, tail) in ended.items()])
         for text, parts in zip(texts, cut, strict=True):
             if odd and not odd.isdisjoint(parts):
                 yield self._encode([text])[0]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at once: small enough that the working arrays stay in the CPU's cache.
-SPAN = 1 << 18
+SPAN = 1 << 14
 
 _rng = np.random.default_rng(20240229)
 _IS_SPACE = np.zeros(256, dtype=bool)
