@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grumble.llm.benchmark_overlap import benchmark_passages
+from grumble.llm.language_id import fit_languages, identify_languages
 from grumble.llm.language_model import score_texts
+from grumble.llm.licenses import scan_licenses
 from grumble.llm.near_text import near_duplicates
 from grumble.llm.near_vectors import near_vectors
 from grumble.llm.packing import pack_documents
 from grumble.llm.private_data import BASE_KINDS, private_spans
+from grumble.llm.quality import fit_quality, score_quality
+
+#: Documents that score lower are junk.
+LEAST_QUALITY = 0.3
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +56,29 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
         F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
     return near_vectors(vectors).withColumnRenamed("id", "vec_id")
+
+
+def license_notices_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their wording's differences from the usual one."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
+    return scan_licenses(docs).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, and where."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
+    return benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).withColumnRenamed("id", "doc_id")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, by its text, markup and host."""
+    tables = fit_languages(_documents(spark, data_dir).select("text", F.col("lang").alias("language")))
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(F.col("page_id").alias("id"), "url", "html")
+    return identify_languages(pages, tables).withColumnRenamed("id", "page_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being prose rather than junk, and whether to keep it."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
+    scored = score_quality(docs, fit_quality(docs))
+    return scored.select(F.col("id").alias("doc_id"), "score", (F.col("score") >= LEAST_QUALITY).alias("keep"))
