@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
@@ -139,12 +139,12 @@ def tokens_sql(text_col: str = "text", stop: Sequence[str] = X.ENGLISH_STOP_WORD
     )
 
 
-def sentiment_pipeline(vocab_size: int = 5000, min_df: float = 2.0) -> Pipeline:
-    """Tokens, counts over a fitted vocabulary, IDF and multinomial naive Bayes; every text
-    statistic is fitted on the training rows only."""
+def sentiment_pipeline(features: int = 1 << 18) -> Pipeline:
+    """Tokens, hashed counts of all terms, IDF and multinomial naive Bayes; every text statistic
+    is fitted on the training rows only. No term is left out; rare ones may share a feature."""
     return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {tokens_sql()} AS tokens FROM __THIS__"),
-        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features),
         IDF(inputCol="counts", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label_d", modelType="multinomial", smoothing=1.0),
     ])

@@ -134,7 +134,8 @@ def proportion_z(
     p0: Column, p1: Column, n0: Column, n1: Column, pooled: Column, effect: float = 0.0
 ) -> Column:
     """Pooled two-proportion z statistic of p1 - p0 against ``effect``."""
-    se = F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
+    one = F.lit(1.0)
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(one, n0) + F.try_divide(one, n1)))
     return F.when(se > 0, (p1 - p0 - F.lit(effect)) / se)
 
 
@@ -150,16 +151,17 @@ def proportion_test(
     df: DataFrame, group1: Column, outcome: Column, effect: float = 0.0,
     tail: str = "two", alpha: float = 0.05,
 ) -> DataFrame:
-    """Two-proportion z-test of the outcome rate in group 1 against group 0, from outcome rows."""
+    """Two-proportion z-test of the outcome rate in group 1 against group 0, from outcome rows.
+    With an empty group its rate, z and the p-value are null."""
     wide = df.agg(
         F.count_if(~group1).alias("n0"),
         F.count_if(group1).alias("n1"),
         F.count_if(~group1 & outcome).alias("bad0"),
         F.count_if(group1 & outcome).alias("bad1"),
     )
-    p0 = F.col("bad0") / F.col("n0")
-    p1 = F.col("bad1") / F.col("n1")
-    pooled = (F.col("bad0") + F.col("bad1")) / (F.col("n0") + F.col("n1"))
+    p0 = F.try_divide("bad0", "n0")
+    p1 = F.try_divide("bad1", "n1")
+    pooled = F.try_divide(F.col("bad0") + F.col("bad1"), F.col("n0") + F.col("n1"))
     z = proportion_z(p0, p1, F.col("n0"), F.col("n1"), pooled, effect)
     out = wide.select(
         p0.alias("p0"), p1.alias("p1"), "n0", "n1", z.alias("z")

@@ -70,17 +70,20 @@ def clean_reviewers(reviewers: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_reviews(reviews: DataFrame, venues: DataFrame, below: float = 3) -> DataFrame:
+def restaurant_reviews(
+    reviews: DataFrame, venues: DataFrame, below: float = 3, only_bad: bool = False
+) -> DataFrame:
     """Distinct reviews of restaurants with the business's stars as ``rating`` and ``bad``
-    (stars strictly below ``below``; null when stars is null)."""
+    (stars strictly below ``below``; null when stars is null); all of them or ``only_bad`` ones."""
     restaurants = venues.filter(C.is_restaurant("categories")).select(
         "business_id", F.col("stars").alias("rating")
     )
-    return distinct_reviews(reviews).join(restaurants, "business_id").select(
-        "review_id", "user_id", "business_id", "stars", "rating",
-        (F.col("stars") < below).alias("bad"),
-        "text",
-    )
+    # Repeated review ids are exact copies, so they are dropped last, when few texts are left.
+    bad = F.col("stars") < below
+    wanted = reviews.filter(bad) if only_bad else reviews
+    return distinct_reviews(wanted.join(restaurants, "business_id").select(
+        "review_id", "user_id", "business_id", "stars", "rating", bad.alias("bad"), "text",
+    ))
 
 
 def bad_scraped_reviews(scraped: DataFrame, below: float = 3) -> DataFrame:

@@ -42,7 +42,10 @@ def profile_reviews(
     restaurant: DataFrame, sample_below: int = 127, split_below: int = 900
 ) -> DataFrame:
     """Bad restaurant reviews in the repeatable sample and in the profile part of the split."""
-    return restaurant.filter(in_profile_set(sample_below, split_below))
+    # Separate conditions, so that those on the review id are tested before any shuffle.
+    return restaurant.filter(F.col("bad")).filter(
+        C.hash_bucket(SAMPLE_SALT, "review_id") < sample_below
+    ).filter(C.hash_bucket(SPLIT_SALT, "review_id") < split_below)
 
 
 def training_reviews(restaurant: DataFrame) -> DataFrame:

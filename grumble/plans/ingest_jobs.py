@@ -298,9 +298,9 @@ def validate_on_scraped(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     wide = rows.agg(*aggs)
     positives = F.col("topics__tp") + F.col("topics__fn")
-    r1 = F.col("topics__tp") / positives
-    r0 = F.col("rating_lt_4__tp") / positives
-    pooled = (F.col("topics__tp") + F.col("rating_lt_4__tp")) / (2 * positives)
+    r1 = F.try_divide(F.col("topics__tp"), positives)
+    r0 = F.try_divide(F.col("rating_lt_4__tp"), positives)
+    pooled = F.try_divide(F.col("topics__tp") + F.col("rating_lt_4__tp"), 2 * positives)
     z = E.proportion_z(r0, r1, positives, positives, pooled)
     wide = wide.withColumn("z", z).withColumn("p_value", E.p_value(F.col("z"), "upper"))
 

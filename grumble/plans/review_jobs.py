@@ -22,9 +22,11 @@ def _venues(spark, data_dir):
     return read_table(spark, data_dir, "venues")
 
 
-def restaurant_reviews(spark: SparkSession, data_dir: str, below: float = 3) -> DataFrame:
+def restaurant_reviews(
+    spark: SparkSession, data_dir: str, below: float = 3, only_bad: bool = False
+) -> DataFrame:
     """Restaurant reviews joined to their business rating, with the bad-review label."""
-    return R.restaurant_reviews(_reviews(spark, data_dir), _venues(spark, data_dir), below)
+    return R.restaurant_reviews(_reviews(spark, data_dir), _venues(spark, data_dir), below, only_bad)
 
 
 def rated_restaurant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ ACTIVE = C.DEFAULT_ACTIVE_TOPICS
 
 
 def _bad_restaurant(spark, data_dir):
-    return restaurant_reviews(spark, data_dir).filter(F.col("bad"))
+    return restaurant_reviews(spark, data_dir, only_bad=True)
 
 
 # --------------------------------------------------------------------------------------------
@@ -250,7 +250,7 @@ def leave_pair_out_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_set(spark, data_dir):
-    return TP.profile_reviews(restaurant_reviews(spark, data_dir))
+    return TP.profile_reviews(restaurant_reviews(spark, data_dir, only_bad=True))
 
 
 def user_business_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +338,7 @@ def model_path(spark: SparkSession, data_dir: str,
 
 
 def _training_docs(spark, data_dir):
-    train = TP.training_reviews(restaurant_reviews(spark, data_dir))
+    train = TP.training_reviews(restaurant_reviews(spark, data_dir, only_bad=True))
     return train.select("review_id", X.tokens(F.col("text")).alias("tokens"))
 
 

@@ -112,7 +112,7 @@ def fetch_errors(search: DataFrame) -> DataFrame:
     parsed = parse_bodies(search, SEARCH_BODY_SCHEMA)
     code = F.when(~F.col("malformed"), F.col("parsed.error.code"))
     failed = parsed.filter(
-        (F.col("status") != 200) | F.col("malformed") | code.isNotNull()
+        (F.col("status") != 200) | F.col("malformed") | F.col("parsed.error").isNotNull()
     )
     return failed.select(
         "fetch_id", "location", "fetched_at", "status",
@@ -148,7 +148,8 @@ def first_reviews(candidates: DataFrame, keep_arrival: bool = False) -> DataFram
         F.col("r.user.id").alias("user_id"),
         F.col("r.rating").alias("rating"),
         F.col("r.text").alias("text"),
-        F.try_to_timestamp(F.col("r.time_created"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("time_created"),
+        F.try_to_timestamp(  # the site's times are UTC, whatever the session's zone
+            F.concat("r.time_created", F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")).alias("time_created"),
         F.col("r.url").alias("url"),
         C.last_segment(F.col("r.url")).alias("alias"),
         F.col("fetch_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grumble import session
@@ -24,9 +26,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a result table and return it read back, which also cuts the lineage."""
-    write_table(df, path)
-    return spark.read.parquet(path)
+    """Write a result table to a fresh folder inside ``path`` and return it read back, which also
+    cuts the lineage. Tables returned by earlier calls stay readable."""
+    own = f"{path}/run-{uuid.uuid4().hex[:12]}"
+    write_table(df, own)
+    return spark.read.parquet(own)
 
 
 def snapshot(df: DataFrame, name: str) -> DataFrame:
