@@ -1,8 +1,7 @@
 """Text helpers: tokenizing, ASCII folding and Porter stemming.
 
 Tokenizing is a pure column expression. Folding and stemming need per-string Python logic, so
-they run as Arrow-batched pandas UDFs; stemming is applied once per distinct term of the corpus
-vocabulary and joined back, never once per token occurrence.
+they run as Arrow-batched pandas UDFs; each distinct word of a batch is stemmed only once.
 """
 
 from __future__ import annotations
@@ -222,29 +221,45 @@ def porter_stem_udf(words: pd.Series) -> pd.Series:
     return words.map(porter_stem)
 
 
-# Closed-class words and frequent verbs that are neither nouns nor adjectives; the default
-# lexicon tags these as other parts of speech, words ending in -ly as adverbs, the rest nouns.
-NON_CONTENT_WORDS = frozenset(ENGLISH_STOP_WORDS) | frozenset(
-    (
-        "also although among anyone anything around away back could else even ever every get "
-        "gets getting got go goes going gone came come comes coming went make made makes making "
-        "take took taken takes say said says see saw seen seem seemed tell told think thought "
-        "want wanted know knew known give gave given ask asked try tried use used put let "
-        "would might must shall may much many really quite rather still yet however maybe "
-        "perhaps never always often sometimes usually already almost enough"
-    ).split()
-)
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def stem_tokens(tokens: pd.Series) -> pd.Series:
+    """Every token of each list replaced by its stem; each distinct word of a batch is stemmed
+    once."""
+    stems = {word: porter_stem(word) for word in set().union(*tokens)}
+    return tokens.map(lambda words: [stems[word] for word in words])
 
 
-def default_tag(term: str) -> str:
-    """Part-of-speech tag of the default lexicon (Penn Treebank prefixes)."""
-    if term in NON_CONTENT_WORDS:
-        return "XX"
-    if term.endswith("ly") and len(term) > 4:
-        return "RB"
-    return "NN"
+# Frequent words of reviews that are neither nouns nor adjectives.
+OTHER_WORDS = (
+    "also although among anyone anything around away back could else even ever every would might "
+    "must shall may much many really quite rather still yet however maybe perhaps never always "
+    "often sometimes usually already almost enough"
+).split()
+IRREGULAR_VERB_FORMS = (
+    "got gotten went gone came made took taken said saw seen told thought knew known gave given "
+    "brought ate eaten felt found kept left paid sat spent understood wrote written began begun "
+    "chose chosen forgot forgotten"
+).split()
+VERBS = (
+    "get go come make take say see seem tell think want know give ask try use put let bring eat "
+    "arrive recommend spill receive decide expect enjoy apologize ignore refuse include suggest "
+    "explain forget choose begin become happen deserve disappoint understand write sit spend pay "
+    "keep find feel believe realize remember manage avoid agree"
+).split()
 
 
-@F.pandas_udf(T.StringType())
-def default_tag_udf(terms: pd.Series) -> pd.Series:
-    return terms.map(default_tag)
+def verb_forms(verb: str) -> set[str]:
+    """The regular forms of a verb: enjoy, enjoys, enjoyed, enjoying."""
+    if verb.endswith("e") and not verb.endswith("ee"):
+        return {verb, verb + "s", verb + "d", verb[:-1] + "ing"}
+    if verb.endswith("y") and verb[-2] not in _VOWELS:
+        return {verb, verb[:-1] + "ies", verb[:-1] + "ied", verb + "ing"}
+    double = verb + verb[-1] if _cvc(verb) else verb
+    return {verb, verb + "s", verb + "es", verb + "ed", verb + "ing", double + "ed", double + "ing"}
+
+
+def content_tokens(tokens: Column) -> Column:
+    """The nouns and adjectives among lower-case tokens: what is left without stop words, the
+    verbs above in all forms, the other words above, and adverbs in -ly."""
+    drop = {*ENGLISH_STOP_WORDS, *OTHER_WORDS, *IRREGULAR_VERB_FORMS}.union(*map(verb_forms, VERBS))
+    return F.filter(tokens, lambda w: ~w.isin(sorted(drop)) & ~(w.endswith("ly") & (F.length(w) > 4)))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grumble.functions import columns as C
+from grumble.sources import store
 
 REVIEW_COLUMNS = [
     "review_id", "user_id", "business_id", "stars", "text", "date", "useful", "funny", "cool",
@@ -20,6 +21,20 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
+def with_position(df: DataFrame, key: str) -> DataFrame:
+    """Add each row's ``position`` from 0 in the ascending order of a unique ``key``.
+
+    Rows are dealt into ranges of the key, which are numbered on their own and moved up by the
+    size of the ranges before them, so no task sees the whole table.
+    """
+    ranges = store.snapshot(df.repartitionByRange(key).withColumn("range", F.spark_partition_id()), "ranges")
+    sizes = ranges.groupBy("range").agg(F.count("*").alias("n"))
+    before = sizes.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(key)) - 1
+    return ranges.withColumn("place", place).join(F.broadcast(before), "range").select(
+        *df.columns, (F.col("before") + F.col("place")).alias("position"))
+
+
 def split_valid_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): reviews with integer stars 1..5 once per id, and the rest with a
     reason. All columns of clean rows are copied unchanged."""

@@ -79,7 +79,8 @@ def _kmeans(model: PipelineModel) -> KMeansModel:
 
 def model_tables(spark: SparkSession, model: PipelineModel) -> dict[str, DataFrame]:
     """Vocabulary (term, index), IDF (term, idf) and centroids (topic, term, weight) of a model,
-    non-zero centroid weights only. All are bounded by k x vocabulary size."""
+    non-zero centroid weights only. A centroid without any keeps one row with a null term and
+    weight 0. All are bounded by k x vocabulary size."""
     counter = next(s for s in model.stages if isinstance(s, CountVectorizerModel))
     vocab = list(counter.vocabulary)
     idf_stage = next((s for s in model.stages if isinstance(s, IDFModel)), None)
@@ -95,7 +96,7 @@ def model_tables(spark: SparkSession, model: PipelineModel) -> dict[str, DataFra
         (int(k), vocab[int(j)], float(c[j]))
         for k, c in enumerate(centers)
         for j in c.nonzero()[0]
-    ]
+    ] + [(int(k), None, 0.0) for k, c in enumerate(centers) if not c.any()]
     cent_df = spark.createDataFrame(cent_rows, "topic int, term string, weight double")
     return {"vocabulary": vocab_df, "idf": idf_df, "centroids": cent_df}
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grumble.functions import columns as C
@@ -19,14 +19,6 @@ SAMPLE_SALT = "sample"
 SPLIT_SALT = "split"
 
 
-def with_buckets(df: DataFrame, key: str = "review_id") -> DataFrame:
-    """Add the repeatable sampling and splitting buckets of each review."""
-    return df.withColumns({
-        "sample_bucket": C.hash_bucket(SAMPLE_SALT, key),
-        "split_bucket": C.hash_bucket(SPLIT_SALT, key),
-    })
-
-
 def in_profile_set(sample_below: int = 127, split_below: int = 900):
     """Whether a restaurant review belongs to the profile set: bad, in the repeatable sample and
     in the profile part of the split. A row-level predicate, so membership needs no join."""
@@ -245,24 +237,35 @@ def term_weights(
 
 def topic_centroids(weights: DataFrame, assigned: DataFrame) -> DataFrame:
     """(topic, term, weight): mean weight of each term over the documents of each topic,
-    documents without the term counting as 0."""
+    documents without the term counting as 0. A topic whose documents hold no term keeps one row
+    with a null term and weight 0."""
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("n_docs"))
     sums = (
         weights.join(assigned.select("review_id", "topic"), "review_id")
         .groupBy("topic", "term")
         .agg(F.sum("weight").alias("sum_w"))
     )
-    return sums.join(F.broadcast(sizes), "topic").select(
-        "topic", "term", (F.col("sum_w") / F.col("n_docs")).alias("weight")
+    return sizes.join(sums, "topic", "left").select(
+        "topic", "term", (F.coalesce("sum_w", F.lit(0.0)) / F.col("n_docs")).alias("weight")
     )
 
 
-def top_terms(centroids: DataFrame, n: int = 10) -> DataFrame:
-    """The n heaviest terms of each centroid, ties by term; Spark limits each group before the
-    shuffle, so only n rows per topic and partition move."""
+def top_terms(centroids: DataFrame, vocabulary: DataFrame, n: int = 10) -> DataFrame:
+    """The n heaviest vocabulary terms of each centroid, ties by term; terms that a topic never
+    uses weigh 0.
+
+    Among twice n terms, a topic with fewer than n terms of its own lacks at least n, so only the
+    first terms of the vocabulary can be needed to fill it up.
+    """
+    first = vocabulary.select("term").distinct().orderBy("term").limit(2 * n).agg(
+        F.collect_list("term").alias("terms"))
+    fill = centroids.select("topic").distinct().crossJoin(first).select(
+        "topic", F.explode("terms").alias("term"), F.lit(0.0).alias("weight"))
+    full = centroids.filter(F.col("term").isNotNull()).unionByName(fill)
     w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term"))
     return (
-        centroids.withColumn("rank", F.row_number().over(w))
+        full.groupBy("topic", "term").agg(F.max("weight").alias("weight"))
+        .withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= n)
         .select("topic", F.col("rank").cast("int").alias("rank"), "term", "weight")
     )
@@ -274,112 +277,78 @@ def first_per_group(df: DataFrame, group: str, order: Sequence, n: int) -> DataF
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
 
 
+def _dot_products(weights: DataFrame, centroids: DataFrame, topics: Sequence[int]) -> DataFrame:
+    """(review_id, x_norm, dots): each document's squared norm, and its dot product with every
+    centroid in the order of ``topics``.
+
+    Each term carries its weights in all centroids as one array, so a document's terms are summed
+    in a single aggregation with one row per term, however many topics there are.
+    """
+    own = F.map_from_entries(F.collect_list(F.struct("topic", "weight")))
+    by_term = centroids.filter(F.col("term").isNotNull()).groupBy("term").agg(own.alias("own")).select(
+        "term", F.array(*[F.coalesce(F.col("own")[t], F.lit(0.0)) for t in topics]).alias("c"))
+    joined = weights.select("review_id", "term", "weight").join(F.broadcast(by_term), "term", "left")
+    x = F.col("weight")
+    sums = joined.groupBy("review_id").agg(
+        F.sum(x * x).alias("x_norm"),
+        *[F.sum(x * F.coalesce(F.col("c")[i], F.lit(0.0))).alias(f"d{i}") for i in range(len(topics))],
+    )
+    return sums.select("review_id", "x_norm", F.array(*[f"d{i}" for i in range(len(topics))]).alias("dots"))
+
+
 def nearest_centroid(
     docs: DataFrame, weights: DataFrame, centroids: DataFrame
 ) -> DataFrame:
     """(review_id, topic, distance): the nearest centroid by Euclidean distance, ties to the
-    smaller topic; documents without weights are the zero vector.
+    smaller topic; documents without weights are the zero vector. Without centroids there are no
+    rows.
 
-    ||x - c||^2 = ||x||^2 + ||c||^2 - 2 x.c. The dot product is only non-zero for topics sharing
-    a term with the document, found by joining on term; every other topic scores ||c||^2, so one
-    global best-norm candidate per document replaces a documents x topics product.
+    ||x - c||^2 = ||x||^2 + ||c||^2 - 2 x.c. The centroids' norms, one number per topic, are part
+    of the plan, so each document is compared with all centroids within its own row.
     """
-    norms = centroids.groupBy("topic").agg(F.sum(F.col("weight") ** 2).alias("c_norm"))
-    dots = (
-        weights.select("review_id", "term", F.col("weight").alias("x"))
-        .join(F.broadcast(centroids.withColumnRenamed("weight", "c")), "term")
-        .groupBy("review_id", "topic")
-        .agg(F.sum(F.col("x") * F.col("c")).alias("dot"))
-        .join(F.broadcast(norms), "topic")
-        .select("review_id", F.struct((F.col("c_norm") - 2 * F.col("dot")).alias("v"), "topic").alias("cand"))
-    )
-    best_norm = norms.agg(F.min(F.struct(F.col("c_norm").alias("v"), "topic")).alias("fallback"))
-    x_norm = weights.groupBy("review_id").agg(F.sum(F.col("weight") ** 2).alias("x_norm"))
-    best_dot = dots.groupBy("review_id").agg(F.min("cand").alias("cand"))
-    combined = (
-        docs.select("review_id")
-        .join(best_dot, "review_id", "left")
-        .join(x_norm, "review_id", "left")
-        .crossJoin(F.broadcast(best_norm))
-        .withColumn("best", F.least(F.coalesce("cand", "fallback"), F.col("fallback")))
-    )
-    sq = F.col("best.v") + F.coalesce(F.col("x_norm"), F.lit(0.0))
-    return combined.select(
-        "review_id",
-        F.col("best.topic").cast("int").alias("topic"),
-        F.sqrt(F.greatest(sq, F.lit(0.0))).alias("distance"),
-    )
+    norms = centroids.groupBy("topic").agg(F.sum(F.col("weight") ** 2)).orderBy("topic").collect()
+    if not norms:
+        return docs.limit(0).selectExpr("review_id", "0 as topic", "0D as distance")
+    found = docs.select("review_id").join(
+        _dot_products(weights, centroids, [t for t, _ in norms]), "review_id", "left")
+    best = F.array_min(F.array(*[
+        F.struct((F.lit(norm) - 2 * F.coalesce(F.col("dots")[i], F.lit(0.0))).alias("v"),
+                 F.lit(topic).cast("int").alias("topic"))
+        for i, (topic, norm) in enumerate(norms)
+    ]))
+    square = F.col("best.v") + F.coalesce("x_norm", F.lit(0.0))
+    return found.withColumn("best", best).select(
+        "review_id", "best.topic", F.sqrt(F.greatest(square, F.lit(0.0))).alias("distance"))
 
 
 def squared_euclidean_silhouette(weights: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Mean silhouette under squared Euclidean distance, in O(points x shared topics).
+    """Mean silhouette under squared Euclidean distance, in O(points x topics).
 
     The mean squared distance from x to the points of topic C is ||x||^2 - 2 x.mu_C + Psi_C, with
     mu_C the mean vector and Psi_C the mean squared norm of C. Own-topic means exclude x itself.
     """
-    pts = assigned.select("review_id", "topic")
-    x_norm = weights.groupBy("review_id").agg(F.sum(F.col("weight") ** 2).alias("x_norm"))
-    pts = pts.join(x_norm, "review_id", "left").fillna(0.0, ["x_norm"])
-    stats = pts.groupBy("topic").agg(
-        F.count("*").alias("n_c"), F.avg("x_norm").alias("psi")
-    )
-    mu = (
-        weights.join(pts.select("review_id", "topic"), "review_id")
-        .groupBy("topic", "term")
-        .agg(F.sum("weight").alias("sum_w"))
-        .join(F.broadcast(stats), "topic")
-        .select("topic", "term", (F.col("sum_w") / F.col("n_c")).alias("mu"))
-    )
-    dots = (
-        weights.select("review_id", "term", "weight")
-        .join(F.broadcast(mu), "term")
-        .groupBy("review_id", "topic")
-        .agg(F.sum(F.col("weight") * F.col("mu")).alias("dot"))
-    )
-    # Two smallest Psi per topic set, so "smallest Psi among other topics" is a lookup.
-    ranked = stats.withColumn("r", F.row_number().over(Window.orderBy("psi", "topic")))
-    best_two = ranked.filter(F.col("r") <= 2).agg(
-        F.min_by(F.struct("topic", "psi"), "r").alias("first"),
-        F.max_by(F.struct("topic", "psi"), "r").alias("second"),
-    )
-    base = (
-        pts.join(F.broadcast(stats), "topic")
-        .crossJoin(F.broadcast(best_two))
-        .withColumn(
-            "min_other_psi",
-            F.when(F.col("first.topic") == F.col("topic"), F.col("second.psi"))
-            .otherwise(F.col("first.psi")),
-        )
-        .withColumn(
-            "min_other_psi",
-            F.when(F.col("first.topic") == F.col("second.topic"), F.lit(None).cast("double"))
-            .otherwise(F.col("min_other_psi")),
-        )
-    )
-    d = dots.withColumnRenamed("topic", "other")
-    per = (
-        base.join(d, "review_id", "left")
-        .join(F.broadcast(stats.select(F.col("topic").alias("other"), F.col("psi").alias("psi_o"))), "other", "left")
-        .groupBy("review_id", "topic", "x_norm", "n_c", "psi", "min_other_psi")
-        .agg(
-            F.sum(F.when(F.col("other") == F.col("topic"), F.col("dot"))).alias("own_dot"),
-            F.min(
-                F.when(F.col("other") != F.col("topic"),
-                       F.col("x_norm") - 2 * F.col("dot") + F.col("psi_o"))
-            ).alias("b_shared"),
-        )
-    )
-    own_dot = F.coalesce(F.col("own_dot"), F.lit(0.0))
-    total_own = F.col("n_c") * (F.col("x_norm") - 2 * own_dot + F.col("psi"))
-    a = F.when(F.col("n_c") > 1, total_own / (F.col("n_c") - 1))
-    b = F.least(F.col("b_shared"), F.col("x_norm") + F.col("min_other_psi"))
-    s = (
-        F.when((F.col("n_c") <= 1) | b.isNull(), F.lit(0.0))
-        .when((F.col("a") == 0) & (F.col("b") == 0), F.lit(0.0))
-        .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
-    )
-    return (
-        per.withColumn("a", F.greatest(a, F.lit(0.0)))
-        .withColumn("b", F.greatest(b, F.lit(0.0)))
-        .agg(F.avg(s).alias("silhouette"), F.count("*").alias("n_points"))
-    )
+    topics = [t for t, in assigned.select("topic").distinct().orderBy("topic").collect()]
+    if not topics:
+        return assigned.agg(F.lit(None).cast("double").alias("silhouette"), F.count("*").alias("n_points"))
+    points = assigned.select("review_id", "topic").join(
+        _dot_products(weights, topic_centroids(weights, assigned), topics), "review_id", "left"
+    ).withColumn("x_norm", F.coalesce("x_norm", F.lit(0.0)))
+    stats = points.groupBy("topic").agg(F.count("*").alias("n"), F.avg("x_norm").alias("psi")).agg(
+        F.map_from_entries(F.collect_list(F.struct("topic", F.struct("n", "psi")))).alias("stats"))
+
+    def mean_distance(i: int) -> Column:
+        return F.greatest(F.lit(0.0), F.col("x_norm") - 2 * F.coalesce(F.col("dots")[i], F.lit(0.0))
+                          + F.col("stats")[topics[i]]["psi"])
+
+    every = F.array(*[F.struct(F.lit(t).alias("topic"), mean_distance(i).alias("d")) for i, t in enumerate(topics)])
+    others = F.filter("every", lambda e: e["topic"] != F.col("topic"))
+    own = F.filter("every", lambda e: e["topic"] == F.col("topic"))[0]["d"]
+    n = F.col("stats")[F.col("topic")]["n"]
+    rows = points.crossJoin(F.broadcast(stats)).withColumn("every", every).select(
+        n.alias("n"),
+        F.when(n > 1, n * own / (n - 1)).alias("a"),
+        F.array_min(F.transform(others, lambda e: e["d"])).alias("b"),
+    )
+    score = F.when((F.col("n") <= 1) | F.col("b").isNull() | (F.greatest("a", "b") == 0), F.lit(0.0)).otherwise(
+        (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return rows.agg(F.avg(score).alias("silhouette"), F.count("*").alias("n_points"))

@@ -58,6 +58,20 @@ def collect_search_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.insert_if_absent(spark, batch, "id", path)
 
 
+def refresh_business_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current details of every collected business and whether they changed since it was first
+    seen. Writes the parsed responses, the invalid bodies and a new snapshot of the collection."""
+    def path(*parts: str) -> str:
+        return session.data_output_path(spark, data_dir, *parts)
+
+    search = _search(spark, data_dir)
+    store.write_and_reload(
+        spark, PL.quarantine(PL.parse_bodies(search, PL.SEARCH_BODY_SCHEMA)), path("quarantine", "business_details"))
+    details = store.write_and_reload(
+        spark, PL.business_details(PL.search_candidates(search)), path("business_details"))
+    return store.write_and_reload(spark, PL.latest_details(details), path("collections", "current_businesses"))
+
+
 def search_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed search calls with error code, malformed flag and quota flag."""
     return PL.fetch_errors(_search(spark, data_dir))
@@ -85,6 +99,27 @@ def collect_api_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.insert_if_absent(spark, users, "user_id", path)
 
 
+def plan_crawl_batches(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """Numbered work lists of ``size`` profile URLs for the users without a fetched page, by user
+    id; each list is also written as a text file with one URL per line."""
+    fetched = _pages(spark, data_dir).filter((F.col("status") == 200) & F.col("html").isNotNull())
+    done = fetched.select(F.substring_index("url", "=", -1).alias("user_id"))
+    pending = (
+        PL.first_users(PL.review_candidates(_review_payloads(spark, data_dir)))
+        .filter(F.col("user_id").isNotNull()).select("user_id", "profile_url")
+        .join(done, "user_id", "left_anti")
+    )
+    numbered = R.with_position(pending, "user_id")
+    batches = store.write_and_reload(spark, numbered.select(
+        "user_id", "profile_url", F.floor(F.col("position") / size).cast("int").alias("batch"),
+        (F.col("position") % size).cast("int").alias("position"),
+    ), session.data_output_path(spark, data_dir, "crawl_batches"))
+    lists = batches.repartition("batch").sortWithinPartitions("batch", "position")
+    lists.select("batch", F.coalesce("profile_url", F.lit("")).alias("value")).write.partitionBy("batch").text(
+        session.run_path(spark, session.dataset_key(data_dir), "crawl_lists"))
+    return batches
+
+
 def mark_fetched_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """rev_api '1' for businesses whose reviews were fetched; pending for the rest. Written as
     a new snapshot, never over the collection being read."""

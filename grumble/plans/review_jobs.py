@@ -48,6 +48,26 @@ def load_venue_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Restaurants and their reviews by city, over the tables that ``report_cities_by_sql`` names.
+CITY_REPORT_SQL = """
+SELECT b.city, count(*) AS restaurants, avg(b.stars) AS mean_rating,
+       CAST(coalesce(sum(r.n), 0) AS BIGINT) AS reviews, sum(r.bad) / nullif(sum(r.rated), 0) AS bad_share
+FROM business b LEFT JOIN (
+    SELECT business_id, count(*) AS n, count(bad) AS rated, sum(CASE WHEN bad THEN 1 ELSE 0 END) AS bad
+    FROM review GROUP BY business_id) r ON b.business_id = r.business_id
+WHERE b.is_restaurant AND b.review_count > 10
+GROUP BY b.city
+"""
+
+
+def report_cities_by_sql(spark: SparkSession, data_dir: str, statement: str = CITY_REPORT_SQL) -> DataFrame:
+    """The result of a SELECT statement over the cleaned tables: ``business`` and ``review``
+    (restaurant reviews). By default it compares cities, to choose where to train."""
+    load_venue_dump(spark, data_dir).createOrReplaceTempView("business")
+    restaurant_reviews(spark, data_dir).createOrReplaceTempView("review")
+    return spark.sql(statement)
+
+
 def load_reviewer_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """User table with parsed join date, friend count and elite years."""
     users = R.clean_reviewers(read_table(spark, data_dir, "reviewers"))

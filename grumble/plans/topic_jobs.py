@@ -112,57 +112,25 @@ def stem_table(docs: DataFrame) -> DataFrame:
     return per_token.select("token", X.porter_stem_udf(F.col("token")).alias("stem"), "n_reviews")
 
 
-def apply_stems(docs: DataFrame, stems: DataFrame) -> DataFrame:
-    """Replace every token by its stem, keeping order and repeats."""
-    exploded = docs.select("review_id", F.posexplode("tokens").alias("pos", "token"))
-    stemmed = exploded.join(stems.select("token", "stem"), "token", "left")
-    regrouped = stemmed.groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.coalesce("stem", "token").alias("t"))))
-        .alias("pairs")
-    )
-    return docs.select("review_id").join(regrouped, "review_id", "left").select(
-        "review_id",
-        F.coalesce(F.transform("pairs", lambda p: p["t"]), F.array().cast("array<string>"))
-        .alias("tokens"),
-    )
-
-
 def stem_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Porter stem of every distinct review token, with the number of reviews using it."""
     return stem_table(tokenize_reviews(spark, data_dir, stop=None))
 
 
-def content_words(
-    spark: SparkSession, data_dir: str, lexicon: DataFrame | None = None
+def stem_reviews(
+    spark: SparkSession, data_dir: str, stop: Iterable[str] | None = X.ENGLISH_STOP_WORDS
 ) -> DataFrame:
-    """Nouns and adjectives of each review, lower-cased and stemmed, in text order.
+    """Every review's tokens as stems, order and repeats kept, so that models count inflected
+    forms as one term; written as a table."""
+    stemmed = tokenize_reviews(spark, data_dir, stop).select("review_id", X.stem_tokens("tokens").alias("stems"))
+    return store.write_and_reload(spark, stemmed, session.data_output_path(spark, data_dir, "stemmed_reviews"))
 
-    Tags come from a (term, tag) lexicon with Penn Treebank tags; terms tagged J* or N* are
-    kept. Without a lexicon, one is derived from the corpus vocabulary by rule (closed-class
-    words and frequent verbs dropped, -ly adverbs dropped).
-    """
+
+def content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nouns and adjectives of each review, lower-cased and stemmed, in text order."""
     reviews = R.distinct_reviews(read_table(spark, data_dir, "reviews"))
-    docs = reviews.select(
-        "review_id", X.tokens(X.fold_ascii(F.col("text")), X.ENGLISH_STOP_WORDS).alias("tokens")
-    )
-    exploded = docs.select("review_id", F.posexplode("tokens").alias("pos", "token"))
-    vocab = exploded.select("token").distinct()
-    if lexicon is None:
-        lexicon = vocab.select(F.col("token").alias("term"), X.default_tag_udf("token").alias("tag"))
-    keep = lexicon.filter(F.col("tag").startswith("J") | F.col("tag").startswith("N")).select(
-        F.col("term").alias("token")
-    )
-    kept_vocab = vocab.join(keep, "token", "left_semi")
-    stems = kept_vocab.select("token", X.porter_stem_udf(F.col("token")).alias("stem"))
-    words = exploded.join(stems, "token")
-    regrouped = words.groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("pairs")
-    )
-    return docs.select("review_id").join(regrouped, "review_id", "left").select(
-        "review_id",
-        F.coalesce(F.transform("pairs", lambda p: p["stem"]), F.array().cast("array<string>"))
-        .alias("words"),
-    )
+    words = X.content_tokens(X.tokens(X.fold_ascii(F.col("text")), stop=None))
+    return reviews.select("review_id", X.stem_tokens(words).alias("words"))
 
 
 def _bad_docs(spark, data_dir, stop=X.ENGLISH_STOP_WORDS):
@@ -219,18 +187,19 @@ def topic_examples(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 def _centroids(spark, data_dir):
     docs, weights = _weights(spark, data_dir)
     assigned = TP.stand_in_assigned(docs)
-    return docs, weights, TP.topic_centroids(weights, assigned)
+    return docs, weights, store.snapshot(TP.topic_centroids(weights, assigned), "centroids")
 
 
 def topic_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n heaviest centroid terms of each stand-in topic."""
-    return TP.top_terms(_centroids(spark, data_dir)[2], n)
+    _, weights, centroids = _centroids(spark, data_dir)
+    return TP.top_terms(centroids, weights, n)
 
 
 def assign_nearest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest stored centroid of every bad restaurant review, null text as the zero vector."""
     docs, weights, centroids = _centroids(spark, data_dir)
-    return TP.nearest_centroid(docs, weights.select("review_id", "term", "weight"), centroids)
+    return TP.nearest_centroid(docs, weights, centroids)
 
 
 def topic_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +230,7 @@ def user_business_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared stand-in topics of user and business for each held-out restaurant review."""
     restaurant = restaurant_reviews(spark, data_dir)
-    profile = TP.profile_reviews(restaurant)
-    return TP.overlap_scores(restaurant, None, TP.topic_profiles(TP.stand_in_assigned(profile)))
+    return TP.overlap_scores(restaurant, None, user_business_topics(spark, data_dir))
 
 
 def topic_overlap_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,9 +348,9 @@ def model_scorecard(
 ) -> DataFrame:
     """Scorecard of the overlap predictor when profiles come from a fitted model."""
     restaurant = restaurant_reviews(spark, data_dir)
-    profile = TP.profile_reviews(restaurant)
-    docs = profile.select("review_id", "user_id", "business_id", X.tokens(F.col("text")).alias("tokens"))
-    assigned = TM.assign_topics(model, docs, ["review_id", "user_id", "business_id"])
+    docs = _profile_set(spark, data_dir).select("user_id", "business_id", X.tokens(F.col("text")).alias("tokens"))
+    # Written once: users and businesses are both profiled from these rows.
+    assigned = store.snapshot(TM.assign_topics(model, docs, ["user_id", "business_id"]), "assigned_topics")
     return TP.scorecard(TP.overlap_scores(restaurant, None, TP.topic_profiles(assigned)))
 
 

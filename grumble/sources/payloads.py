@@ -107,6 +107,28 @@ def first_businesses(candidates: DataFrame, keep_arrival: bool = False) -> DataF
     )
 
 
+DETAIL_FIELDS = ["name", "rating", "review_count", "price", "phone", "is_closed"]
+
+
+def business_details(candidates: DataFrame) -> DataFrame:
+    """One row per detail response of a business that has an id, with its arrival order."""
+    return candidates.filter(F.col("b.id").isNotNull()).select(
+        F.col("b.id").alias("business_id"), *[F.col(f"b.{x}").alias(x) for x in DETAIL_FIELDS], "arrival")
+
+
+def latest_details(details: DataFrame) -> DataFrame:
+    """The latest response of each business, the number of its responses, and whether its rating,
+    review count, price or closing differs from the first one."""
+    record = F.struct(*DETAIL_FIELDS)
+    found = details.groupBy("business_id").agg(
+        F.max_by(record, "arrival").alias("last"), F.min_by(record, "arrival").alias("first"),
+        F.count("*").alias("n_responses"))
+    same = F.lit(True)
+    for field in ("rating", "review_count", "price", "is_closed"):
+        same &= F.col(f"last.{field}").eqNullSafe(F.col(f"first.{field}"))
+    return found.select("business_id", "last.*", "n_responses", (~same).alias("changed"))
+
+
 def fetch_errors(search: DataFrame) -> DataFrame:
     """Failed calls: not status 200, not valid JSON, or carrying an error object."""
     parsed = parse_bodies(search, SEARCH_BODY_SCHEMA)
