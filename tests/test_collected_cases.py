@@ -11,12 +11,12 @@ import pytest
 from grumble.operators import relational as R
 from grumble.plans import ingest_jobs as IJ
 from grumble.plans import review_jobs as RJ
+from grumble.sources import payloads as PL
 
 
-def test_details_follow_the_latest_response(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+def test_details_follow_the_latest_response(spark, small_dir):
     seen = defaultdict(list)
-    for row in pq.read_table(f"{folder}/search_payloads.parquet").to_pylist():
+    for row in pq.read_table(f"{small_dir}/search_payloads.parquet").to_pylist():
         try:
             found = json.loads(row["body"]).get("businesses") or []
         except ValueError:
@@ -32,8 +32,19 @@ def test_details_follow_the_latest_response(spark, data_root):
         changed = any(first.get(x) != last.get(x) for x in ("rating", "review_count", "price", "is_closed"))
         want[key] = (*(last.get(x) for x in ("name", "rating", "review_count", "price", "phone", "is_closed")),
                      len(items), changed)
-    got = {r[0]: tuple(r)[1:] for r in IJ.refresh_business_details(spark, folder).collect()}
-    assert got == want and any(x[-1] for x in want.values())
+    got = {r[0]: tuple(r)[1:] for r in IJ.refresh_business_details(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_changed_details(spark):
+    # Made-up responses: x lost its price later, y only got a new name; they arrive out of order.
+    details = spark.createDataFrame([
+        ("x", "X", 4.0, 9, None, None, False, 2), ("x", "X", 4.0, 9, "$$", "1", False, 1),
+        ("y", "Y", None, 5, None, None, False, 1), ("y", "Why", None, 5, None, None, False, 2),
+    ], "business_id string, name string, rating double, review_count long, price string, phone string, "
+       "is_closed boolean, arrival int")
+    got = {tuple(r) for r in PL.latest_details(details).collect()}
+    assert got == {("x", "X", 4.0, 9, None, None, False, 2, True), ("y", "Why", None, 5, None, None, False, 2, False)}
 
 
 def test_crawl_lists_cover_pending_users_in_order(spark, small_dir):
