@@ -1,18 +1,20 @@
 """Find licence notices in texts by conditional compression.
 
-Words such as "licensed" mark places worth a look. The block of text there is compressed twice
-for each licence template: on its own, and with the template as a raw dictionary. The more a
-template tells about the block, the smaller the second result. The templates that save most are
-compared with the block word by word, so that close wordings of different licences stay apart.
+Words such as "licensed" mark places worth a look. Each licence template is aligned word by word
+with the text there, so that text before and after the notice doesn't count and close wordings of
+different licences stay apart. What was aligned is then compressed twice: on its own, and with the
+template as a raw dictionary. The more a template tells about the notice, the smaller the second
+result; that settles which of equally close templates is reported.
 """
 
 from __future__ import annotations
 
-import difflib
+import bisect
 import functools
 import re
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,18 +41,14 @@ TEMPLATES = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
 )
-#: Templates that are compared word by word.
-BEST = 3
-#: Share of the compressed size that a template must save.
-LEAST_SAVED = 0.2
 #: Share of a template's words that may differ.
 MAY_DIFFER = 0.2
 
 _CUE = re.compile(r"licen[sc]e|released under|hereby granted|redistribution and use", re.IGNORECASE)
-_START = re.compile(r"(?:^|[\n.!?])\s*(?=\S[^\n.!?]*$)")
-_WORD = re.compile(r"[^\W_]+")
+#: Words and version numbers.
+_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 #: Words of which none may differ: they tell licences apart.
-_TELLING = frozenset("mit apache gnu gpl lesser affero mozilla bsd isc cc cc0 by sa nc nd not no non".split())
+_TELLING = frozenset("license mit apache gnu gpl lesser affero mozilla bsd isc cc by sa nc nd not no non".split())
 
 
 class Notice(NamedTuple):
@@ -61,59 +59,91 @@ class Notice(NamedTuple):
     differences: str
 
 
+def _plain(word: str) -> str:
+    """Lower case, one spelling of licence, and no .0 at the end of a version."""
+    word = re.sub(r"(?:\.0)+$", "", word.lower())
+    return word.replace("licence", "license")
+
+
 @functools.cache
-def _compressors() -> tuple:
+def _templates() -> list[tuple]:
+    """Each template's words, those that must occur, and a compressor that knows the template."""
     import zstandard
 
-    plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-    return plain, [zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in TEMPLATES]
+    prepared = []
+    for _, wording in TEMPLATES:
+        words = [_plain(x) for x in _WORD.findall(wording)]
+        known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        prepared.append((words, frozenset(x for x in words if x in _TELLING or x[0].isdigit()),
+                         zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=known)))
+    return prepared
 
 
 @functools.cache
-def _template_words(index: int) -> list[str]:
-    return _WORD.findall(TEMPLATES[index][1].lower())
-
+def _compressor():
+    import zstandard
 
-def _differences(expected: list[str], found: list[str]) -> list[str] | None:
-    """Words that differ from the template, as -missing and +added; None if they are too many or
-    tell another licence."""
-    changed = []
-    for kind, a, b, c, d in difflib.SequenceMatcher(None, expected, found, autojunk=False).get_opcodes():
-        if kind != "equal" and not (a == b == len(expected)):  # what follows the notice is other text
-            changed += ["-" + x for x in expected[a:b]] + ["+" + x for x in found[c:d]]
-    telling = any(x[1:] in _TELLING or any(map(str.isdigit, x)) for x in changed)
-    return None if telling or len(changed) > MAY_DIFFER * len(expected) else changed
+    return zstandard.ZstdCompressor(level=3, write_content_size=False)
+
+
+def _align(expected: list[str], found: list[str], cue: int) -> tuple[int, int, list[str]] | None:
+    """Where the template lies among the words found: the part around the word ``cue`` with the
+    fewest differences, and these as -missing and +added. None if they are too many or tell
+    another licence."""
+    number = {x: i for i, x in enumerate(dict.fromkeys(expected))}
+    words = np.array([number.get(x, -1) for x in found])
+    step = np.arange(len(found) + 1)
+    costs = [np.where(step <= cue, 0, len(expected) + len(found))]
+    for word in expected:
+        above = costs[-1]
+        below = above + 1
+        below[1:] = np.minimum(below[1:], np.where(words == number[word], above[:-1], below[1:]))
+        costs.append(np.minimum.accumulate(below - step) + step)
+    end = at = cue + 1 + int(costs[-1][cue + 1 :].argmin())
+    if costs[-1][end] > MAY_DIFFER * len(expected):
+        return None
+    changed, i = [], len(expected)
+    while i:
+        if at and expected[i - 1] == found[at - 1] and costs[i][at] == costs[i - 1][at - 1]:
+            i, at = i - 1, at - 1
+        elif costs[i][at] == costs[i - 1][at] + 1:
+            i -= 1
+            changed.append("-" + expected[i])
+        else:
+            at -= 1
+            changed.append("+" + found[at])
+    if any(x[1:] in _TELLING or x[0] == "-" and x[1].isdigit() for x in changed):
+        return None
+    return at, end, changed[::-1]
 
 
 def find_notices(text: str | None) -> list[Notice]:
     """All licence notices of a text in order; positions are in characters, end exclusive. Null and
     empty texts hold none."""
     found: list[Notice] = []
+    if not text or not _CUE.search(text):
+        return found
+    places = [x.span() for x in _WORD.finditer(text)]
+    words = [_plain(text[a:b]) for a, b in places]
+    ends = [b for _, b in places]
     done = 0
-    for cue in _CUE.finditer(text or ""):
-        if cue.start() < done:
+    for match in _CUE.finditer(text):
+        cue = bisect.bisect_right(ends, match.start())
+        if cue < done or cue == len(words):
             continue
-        before = max(done, cue.start() - 200)
-        starts = [before + m.end() for m in _START.finditer(text[before : cue.start() + 1])]
-        start = starts[-1] if starts else before
-        plain, informed = _compressors()
-        ranked = []
-        for index, (_, wording) in enumerate(TEMPLATES):
-            block = text[start : start + len(wording)].encode()
-            alone = len(plain.compress(block))
-            ranked.append((1 - len(informed[index].compress(block)) / alone, index))
         confirmed = []
-        for saved, index in sorted(ranked, reverse=True)[:BEST]:
-            words = list(_WORD.finditer(text, start, start + len(TEMPLATES[index][1]) * 5 // 4))
-            expected = _template_words(index)
-            words = words[: len(expected)]
-            changed = _differences(expected, [x[0].lower() for x in words]) if saved >= LEAST_SAVED else None
-            if changed is not None:
-                confirmed.append((len(changed), -saved, index, words[-1].end(), changed))
+        for index, (expected, needed, informed) in enumerate(_templates()):
+            reach = len(expected) * 5 // 4 + 1
+            first = max(done, cue - reach)
+            block = words[first : cue + reach]
+            if needed.issubset(block) and (place := _align(expected, block, cue - first)):
+                start, end, changed = place
+                notice = " ".join(block[start:end]).encode()
+                saved = 1 - len(informed.compress(notice)) / len(_compressor().compress(notice))
+                confirmed.append((2 * len(changed) - len(expected), -saved, index, first + start, first + end, changed))
         if confirmed:
-            _, saved, index, done, changed = min(confirmed)
-            found.append(Notice(TEMPLATES[index][0], start, done, -saved, " ".join(changed)))
+            _, saved, index, start, done, changed = min(confirmed)
+            found.append(Notice(TEMPLATES[index][0], places[start][0], places[done - 1][1], -saved, " ".join(changed)))
     return found
 
 

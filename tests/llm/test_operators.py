@@ -161,6 +161,16 @@ def test_license_wording():
     assert licenses.find_notices(None) == [] and licenses.find_notices("a licensed driver") == []
 
 
+@pytest.mark.parametrize(("license", "text"), [
+    ("MIT", "This project is licensed under the MIT License."),
+    ("Apache-2.0", "This software is licensed under the Apache License, Version 2.0."),
+    ("MPL-2.0", "Copyright 2020 A. Person\n\n# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If"),
+    ("ISC", "Copyright 2020\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided"),
+])
+def test_license_amid_other_words(license, text):
+    assert [x.license for x in licenses.find_notices(text)] == [license]
+
+
 def test_audit_finds_damage(spark):
     rows = [(i * 7, f"record {i}", None) for i in range(900)]
     damaged = [(o, "changed" if o == 70 else t, x) for o, t, x in rows if o != 700] + [(5, "extra", None)]
