@@ -20,26 +20,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Wordings of licence notices, by SPDX identifier.
+#: What the usual short notices call each licence, by SPDX identifier.
+_NAMES = (
+    ("MIT", "the MIT License"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("GPL-2.0", "the GNU General Public License, version 2"),
+    ("GPL-3.0", "the GNU General Public License, version 3"),
+    ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "the GNU Affero General Public License, version 3"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("EPL-2.0", "the Eclipse Public License, version 2.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("ISC", "the ISC License"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *((f"CC-{kind}-4.0", f"CC {kind} 4.0") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    *((f"CC-{kind}-4.0", f"a Creative Commons {name} 4.0 International License") for kind, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))),
+)
+_GNU_HEADER = (
+    "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met")
+_BSD_CONDITIONS = (
+    ": Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. ")
+_PROVIDED = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+#: Wordings of licence notices, headers and the openings of licence texts, by SPDX identifier.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
+    *((key, f"{verb} under {terms}{name}.") for key, name in _NAMES for verb in ("Licensed", "Released")
+      for terms in ("", "the terms of ")),
+    *((key, f"This work is licensed under {name}.") for key, name in _NAMES),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                   "REPRODUCTION, AND DISTRIBUTION"),
+    *((f"{key}-or-later", _GNU_HEADER.format(what, kind, version)) for what in ("This program", "This library")
+      for key, kind, version in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                 ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSD-2-Clause", _BSD + _BSD_CONDITIONS + _PROVIDED),
+    ("BSD-3-Clause", _BSD + _BSD_CONDITIONS + _BSD_NAMES + _PROVIDED),
+    # The opening alone is common to both.
+    ("BSD-2-Clause OR BSD-3-Clause", _BSD),
+    ("ISC", _ISC),
+    ("0BSD", _ISC + ". THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
 )
 #: Share of a template's words that may differ.
 MAY_DIFFER = 0.2
@@ -48,7 +91,11 @@ _CUE = re.compile(r"licen[sc]e|released under|hereby granted|redistribution and
 #: Words and version numbers.
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 #: Words of which none may differ: they tell licences apart.
-_TELLING = frozenset("license mit apache gnu gpl lesser affero mozilla bsd isc cc by sa nc nd not no non".split())
+_TELLING = frozenset((
+    "license mit apache gnu gpl lesser affero mozilla eclipse boost bsd isc cc by sa nc nd not no non later endorse "
+    "advertising sharealike noncommercial noderivatives").split())
+_SPDX = re.compile(
+    r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9][A-Za-z0-9.+-]*\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*)*)")
 
 
 class Notice(NamedTuple):
@@ -119,7 +166,7 @@ def _align(expected: list[str], found: list[str], cue: int) -> tuple[int, int, l
 
 def find_notices(text: str | None) -> list[Notice]:
     """All licence notices of a text in order; positions are in characters, end exclusive. Null and
-    empty texts hold none."""
+    empty texts hold none. An SPDX tag gives its whole expression as the licence."""
     found: list[Notice] = []
     if not text or not _CUE.search(text):
         return found
@@ -131,6 +178,10 @@ def find_notices(text: str | None) -> list[Notice]:
         cue = bisect.bisect_right(ends, match.start())
         if cue < done or cue == len(words):
             continue
+        if tag := _SPDX.match(text, max(0, match.start() - len("SPDX-"))):
+            done = bisect.bisect_left(ends, tag.end()) + 1
+            found.append(Notice(tag[1], tag.start(), tag.end(), 1.0, ""))
+            continue
         confirmed = []
         for index, (expected, needed, informed) in enumerate(_templates()):
             reach = len(expected) * 5 // 4 + 1

@@ -171,6 +171,49 @@ def test_license_amid_other_words(license, text):
     assert [x.license for x in licenses.find_notices(text)] == [license]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+NAMES = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+"""
+
+
+@pytest.mark.parametrize(("license", "text"), [
+    ("GPL-3.0-or-later", """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    You should have received a copy of the GNU General Public License
+    along with this program.  If not, see <https://www.gnu.org/licenses/>."""),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("Apache-2.0", """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""),
+    ("BSD-2-Clause", BSD.format("")),
+    ("BSD-2-Clause", BSD.format("").replace("1.", "*").replace("2.", "*")),
+    ("BSD-3-Clause", BSD.format(NAMES)),
+    ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+    ("GPL-2.0-only WITH Linux-syscall-note", "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */"),
+])
+def test_published_license_texts(license, text):
+    assert [x.license for x in licenses.find_notices(text)] == [license]
+
+
 def test_audit_finds_damage(spark):
     rows = [(i * 7, f"record {i}", None) for i in range(900)]
     damaged = [(o, "changed" if o == 70 else t, x) for o, t, x in rows if o != 700] + [(5, "extra", None)]
