@@ -25,7 +25,7 @@ KINDS = (*BASE_KINDS, "login", "secret", "account")
 #: Words that announce an identifier, by the kind of what follows.
 CUES = {
     "secret": ("token", "password", "passwd", "secret", "api_key", "apikey", "access_key"),
-    "account": ("iban", "account", "passport", "ssn", "tax id"),
+    "account": ("iban", "account", "passport", "ssn", "tax id", "tax ID", "Tax ID"),
 }
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -34,7 +34,15 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/@\"'<>]+)@[A-Za-z0-9]")
-_VALUE = re.compile(r"[\"']?\s{0,3}(?:[:=#]|is\b|no\.)?\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_-]{7,})")
+#: Between a cue and its value: "number" or the like, then a sign or "is".
+_LINK = re.compile(
+    r"(?-i:(?![a-z]))[\"']?\s{0,3}(?:(?:(?:number|num|no|nr)\b\.?|#)\s{0,3})?(?:(?P<sign>[:=]|=>)|is\b)?\s{0,3}", re.IGNORECASE)
+_QUOTED = re.compile(r"([\"'`])((?:(?!\1)[^\\\n]|\\.)+)\1")
+_UNQUOTED = re.compile(r"[\"'`]?([^\s\"'`]\S*)")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+_SSN = re.compile(r"([0-9]{3})([ -]?)([0-9]{2})\2([0-9]{4})(?![0-9])")
+#: A word with a digit in it, and groups of digits after it.
+_NUMBER = re.compile(r"(?=[A-Za-z_-]*[0-9])[A-Za-z0-9][A-Za-z0-9_-]*(?:[ ./][0-9]+(?:-[0-9A-Za-z])?(?![A-Za-z0-9]))*")
 _LUHN = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
 
 Span = tuple[str, int, int]
@@ -81,6 +89,58 @@ def _addresses(text: str, start: int) -> tuple[list[Span], int]:
     return found, run.end()
 
 
+def _secret(text: str, at: int, announced: bool) -> tuple[int, int] | None:
+    """A secret up to its closing quote, or else up to white space. Without quotes it must hold a
+    digit, and be 8 signs long unless a colon or equals sign announced it: other words are prose."""
+    if (value := _QUOTED.match(text, at)) and (announced or any(map(str.isdigit, value[2]))):
+        return value.span(2)
+    value = _UNQUOTED.match(text, at)
+    if value and len(value[1]) >= (4 if announced else 8) and any(map(str.isdigit, value[1])):
+        return value.start(1), value.start(1) + len(value[1].rstrip("\"'`.,;:)]}"))
+    return None
+
+
+def _iban(text: str, at: int) -> tuple[int, int] | None:
+    """An international bank account number, in groups or not, whose check digits are right."""
+    run = _IBAN.match(text, at)
+    end = run.end() if run else at
+    while end - at >= 15:
+        if not text[end : end + 1].isalnum():
+            signs = text[at:end].replace(" ", "").replace("-", "")
+            if len(signs) >= 15 and int("".join(str(int(x, 36)) for x in signs[4:] + signs[:4])) % 97 == 1:
+                return at, end
+        end -= 1
+        while text[end - 1] in " -":
+            end -= 1
+    return None
+
+
+def _ssn(text: str, at: int) -> tuple[int, int] | None:
+    """A social security number; no part of one is all zeros."""
+    value = _SSN.match(text, at)
+    return value.span() if value and all(int(value[x]) for x in (1, 3, 4)) else None
+
+
+def _number(text: str, at: int) -> tuple[int, int] | None:
+    """An account, passport or tax number: an IBAN, or 6 signs with 4 digits, or 8 with any."""
+    if _IBAN.match(text, at) and (found := _iban(text, at)):
+        return found
+    value = _NUMBER.match(text, at)
+    signs = sum(map(str.isalnum, value[0])) if value else 0
+    return value.span() if signs >= 8 or signs >= 6 and sum(map(str.isdigit, value[0])) >= 4 else None
+
+
+def _announced(text: str, cue: str, kind: str, at: int) -> tuple[int, int] | None:
+    """The identifier that the cue ending at ``at`` announces."""
+    link = _LINK.match(text, at)
+    if not link:
+        return None
+    if kind == "secret":
+        return _secret(text, link.end(), bool(link["sign"]))
+    at = link.end() + (text[link.end() : link.end() + 1] in ("'", '"'))
+    return {"iban": _iban, "ssn": _ssn}.get(cue.lower(), _number)(text, at)
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All (kind, start, end) of a text in code points, end exclusive, by start and then in the
     order of KINDS. Spans of one kind never overlap; where candidates of one kind meet, the
@@ -118,10 +178,9 @@ def find_spans(text: str | None) -> list[Span]:
                 done["login"] = user.end(1)
                 found.append(("login", user.start(1), user.end(1)))
         elif at >= done[anchor] and (at == 0 or not text[at - 1].isalnum()):
-            value = _VALUE.match(text, last + 1)
-            if value and any(map(str.isdigit, value[1])):
-                done[anchor] = value.end(1)
-                found.append((anchor, value.start(1), value.end(1)))
+            if value := _announced(text, text[at : last + 1], anchor, last + 1):
+                done[anchor] = value[1]
+                found.append((anchor, *value))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

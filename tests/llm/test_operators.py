@@ -142,6 +142,23 @@ def test_masking():
     assert private_data.mask_spans(None) is None and private_data.mask_spans("") == ""
 
 
+@pytest.mark.parametrize(("text", "masked"), [
+    # Invented numbers and passwords; the IBAN is a published example.
+    ("account number: 12345678.", "account number: [account]."),
+    ("passport no: X1234567", "passport no: [account]"),
+    ("IBAN: DE89 3704 0044 0532 0130 00 at my bank", "IBAN: [account] at my bank"),
+    ("iban DE89370400440532013000", "iban [account]"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", "IBAN: DE88 3704 0044 0532 0130 00"),
+    ("SSN 123-45-6789, Tax ID: 12-3456789", "SSN [account], Tax ID: [account]"),
+    ("password: P@ssw0rd2024! for you", "password: [secret] for you"),
+    ("token = eyJhbGci1.eyJzdWIi.c2ln", "token = [secret]"),
+    ('{"password": "two words", "a": 1}', '{"password": "[secret]", "a": 1}'),
+    ("The secret is out, the account is closed and tokenizers2024 split words.",) * 2,
+])
+def test_announced_identifiers(text, masked):
+    assert private_data.mask_spans(text) == masked
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(2)
     item = invented(rng, 40)
