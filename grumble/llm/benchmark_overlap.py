@@ -5,10 +5,14 @@ n - q + 1 - k * q of its character q-grams with the original, and they all lie n
 (position in the document minus position in the passage). Shared q-grams are therefore counted in
 overlapping bands of diagonals; a band that reaches the bound is a region that may hold the
 passage, and a banded alignment decides.
+
+Documents often copy only a part of a passage. Long passages are therefore also looked for as
+overlapping windows, each with its own bound; neighbouring windows that were found are joined.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -21,7 +25,13 @@ from grumble.llm.words import utf8
 
 #: Bytes in a q-gram: one machine word.
 Q = 8
-#: Bytes of passages that one scan of the documents looks for.
+#: Bytes in a window of a long passage, and between the starts of two windows. Every copied part of
+#: WINDOW + STEP - 1 bytes holds a whole window.
+WINDOW = 96
+STEP = 32
+#: Texts that are searched at once.
+TEXTS = 125
+#: Bytes of passages and windows that one scan of the documents looks for.
 SCAN_BYTES = 4_000_000
 _TABLE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -41,11 +51,19 @@ def _grams(text: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """Index of the passages' q-grams."""
+    """Index of the q-grams of the passages and, after them, of the windows of long passages.
+    ``whole`` has the passage that each belongs to, ``offset`` its place there."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
         self.ids = [key for key, _ in items]
         self.texts = [_FOLD[np.frombuffer(text.encode(), np.uint8)] for _, text in items]
+        self.whole, self.offset = list(range(len(items))), [0] * len(items)
+        for item, text in enumerate(self.texts[:]):
+            if len(text) > WINDOW:
+                for start in (*range(0, len(text) - WINDOW, STEP), len(text) - WINDOW):
+                    self.texts.append(text[start : start + WINDOW])
+                    self.whole.append(item)
+                    self.offset.append(start)
         length = np.array([len(x) for x in self.texts])
         # As many edits as the share allows, and as still leave a q-gram in common.
         self.edits = np.minimum((length * edit_share).astype(np.int64), (length - Q) // Q)
@@ -78,11 +96,11 @@ class Passages:
         place = self.place[posting]
         band = (position - rows[row] - place) // self.width[item]
         half = np.int64(1) << 31
-        marks = (row * len(self.ids) + item) * (2 * half) + band + half
+        marks = (row * len(self.texts) + item) * (2 * half) + band + half
         marks, place = np.concatenate([marks, marks - 1]), np.concatenate([place, place])
 
         def enough(found: np.ndarray, count: np.ndarray) -> np.ndarray:
-            return found[count >= self.needed[found // (2 * half) % len(self.ids)]]
+            return found[count >= self.needed[found // (2 * half) % len(self.texts)]]
 
         likely = enough(*np.unique(marks, return_counts=True))
         # Repeated words hit one place of a passage again and again; each place counts once.
@@ -90,7 +108,7 @@ class Passages:
         once = np.unique(np.stack([marks[use], place[use]]), axis=1)[0]
         found = enough(*np.unique(once, return_counts=True))
         pair = found // (2 * half)
-        return np.stack([pair // len(self.ids), pair % len(self.ids), found % (2 * half) - half], axis=1)
+        return np.stack([pair // len(self.texts), pair % len(self.texts), found % (2 * half) - half], axis=1)
 
 
 def align(passage: np.ndarray, region: np.ndarray, edits: int) -> tuple[int, int] | None:
@@ -110,28 +128,60 @@ def align(passage: np.ndarray, region: np.ndarray, edits: int) -> tuple[int, int
     return int(cost[end]), end
 
 
+def _join(text: np.ndarray, passage: np.ndarray, windows: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(start, end, edits) of the parts of a passage in a text, from its windows found there, as
+    (start, end, edits, offset in the passage). Windows that overlap in the text are one part."""
+    windows = sorted(windows)
+    while windows:
+        start, end, edits, first = windows[0]
+        last, n = first, 1
+        while n < len(windows) and windows[n][0] < end:
+            end, first, last = max(end, windows[n][1]), min(first, windows[n][3]), max(last, windows[n][3])
+            n += 1
+        if n > 1:
+            edits = align(passage[first : last + WINDOW], text[start:end], len(passage))[0]
+        yield start, end, edits
+        windows = windows[n:]
+
+
 def _find(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], edit_share: float) -> Iterator[pa.RecordBatch]:
     passages = Passages(items, edit_share)
     for whole in batches:
-        for start in range(0, whole.num_rows, 500):
-            batch = whole.slice(start, 500)
+        for start in range(0, whole.num_rows, TEXTS):
+            batch = whole.slice(start, TEXTS)
             raw, rows = utf8(batch["text"])
             text = _FOLD[raw]
-            found = []
+            places = defaultdict(list)
+            parts = defaultdict(list)
             last = {}
-            for row, item, band in passages.regions(text, rows).tolist():
-                passage, edits, width = passages.texts[item], int(passages.edits[item]), int(passages.width[item])
-                low = max(rows[row], rows[row] + band * width - edits, last.get((row, item), 0))
+            # Whole passages come before windows.
+            for row, piece, band in passages.regions(text, rows).tolist():
+                passage, edits, width = passages.texts[piece], int(passages.edits[piece]), int(passages.width[piece])
+                item = passages.whole[piece]
+                low = max(rows[row], rows[row] + band * width - edits, last.get((row, piece), 0))
                 high = min(rows[row + 1], rows[row] + (band + 2) * width + len(passage) + edits)
-                if high <= low or not (best := align(passage, text[low:high], edits)):
+                known = places[row, item] if piece >= len(items) else ()
+                # A window in such a region would overlap the whole passage found there.
+                if high <= low or any(low > a - len(passage) // 2 and high < b + len(passage) // 2 for a, b, _ in known):
+                    continue
+                if not (best := align(passage, text[low:high], edits)):
                     continue
                 end = low + best[1]
                 back = align(passage[::-1], text[low:end][::-1], best[0])
                 begin = end - back[1]
-                last[row, item] = end
-                before = raw[rows[row] : end]
-                signs = (before & 0xC0) != 0x80  # first bytes of characters
-                found.append((row, passages.ids[item], int(signs[: begin - rows[row]].sum()), int(signs.sum()), best[0]))
+                last[row, piece] = end
+                if piece < len(items):
+                    places[row, item].append((begin, end, best[0]))
+                elif not any(begin < b and a < end for a, b, _ in known):
+                    parts[row, item].append((begin, end, best[0], passages.offset[piece]))
+            for (row, item), windows in parts.items():
+                places[row, item] += _join(text, passages.texts[item], windows)
+            found = []
+            for (row, item), spans in sorted(places.items()):
+                for begin, end, edits in spans:
+                    before = raw[rows[row] : end]
+                    signs = (before & 0xC0) != 0x80  # first bytes of characters
+                    found.append((row, passages.ids[item], int(signs[: begin - rows[row]].sum()), int(signs.sum()), edits))
             row, *columns = zip(*found, strict=True) if found else [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in columns)],
@@ -140,10 +190,12 @@ def _find(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], edit_
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """(id, item_id, start, end, edits) for every place in ``docs`` (id long, text string) that
-    holds a whole passage of ``benchmark`` (item_id long, text string).
+    holds a passage of ``benchmark`` (item_id long, text string), or of a longer one any part of at
+    least WINDOW + STEP - 1 bytes.
 
     Upper and lower case of A-Z and kinds of white space don't count. Up to ``edit_share`` of a
-    passage's bytes may be inserted, deleted or replaced (fewer in passages under 100 bytes).
+    passage's or window's bytes may be inserted, deleted or replaced (fewer in passages under 100
+    bytes).
     Positions are in characters, end exclusive. Passages under 16 bytes, null and empty texts are
     never found. Passages are sent to the executors in blocks of at most SCAN_BYTES (or one
     passage), with one scan of the documents for each block.
@@ -152,7 +204,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
     items = benchmark.select(F.col("item_id").cast("long"), F.trim("text").alias("text")).where(
         f"octet_length(text) >= {2 * Q}").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    scans = -(-2 * size // SCAN_BYTES) or 1
+    scans = -(-2 * size * (1 + WINDOW // STEP) // SCAN_BYTES) or 1
     found = None
     for scan in range(scans):
         block = [tuple(x) for x in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).collect()]

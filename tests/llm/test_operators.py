@@ -166,7 +166,7 @@ def test_benchmark_passages(spark):
     rows = [(1, "é. " + item.upper() + " end"), (2, invented(rng, 60)), (3, invented(rng, 20) + edited), (4, None), (5, ""), (6, item[:100])]
     found = benchmark_overlap.benchmark_passages(
         spark.createDataFrame(rows, "id long, text string"), spark.createDataFrame([(7, item), (8, None), (9, "a")], "item_id long, text string")).collect()
-    assert {(x.id, x.item_id) for x in found} == {(1, 7), (3, 7)}
+    assert {(x.id, x.item_id) for x in found} == {(1, 7), (3, 7), (6, 7)}
     assert next((x.start, x.end, x.edits) for x in found if x.id == 1) == (3, 3 + len(item), 0)
 
 
@@ -178,6 +178,19 @@ def test_license_wording():
     assert licenses.find_notices(None) == [] and licenses.find_notices("a licensed driver") == []
 
 
+def test_parts_of_benchmark_passages(spark):
+    rng = random.Random(5)
+    item, other = invented(rng, 90), invented(rng, 60)
+    part = item[len(item) // 3:]
+    rows = [(1, other + part), (2, item[:-60] + other), (3, other), (4, part[:150] + other + part[-150:])]
+    found = benchmark_overlap.benchmark_passages(
+        spark.createDataFrame(rows, "id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert collections.Counter(x.id for x in found) == {1: 1, 2: 1, 4: 2}
+    place = next(x for x in found if x.id == 1)
+    assert abs(place.start - len(other)) < benchmark_overlap.STEP and place.end == len(other + part)
+    assert place.edits <= benchmark_overlap.WINDOW // 10
+
+
 @pytest.mark.parametrize(("license", "text"), [
     ("MIT", "This project is licensed under the MIT License."),
     ("Apache-2.0", "This software is licensed under the Apache License, Version 2.0."),
