@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grumble.llm.benchmark_overlap import benchmark_passages
+from grumble.llm.centroids import cluster_vectors
 from grumble.llm.language_id import fit_languages, identify_languages
 from grumble.llm.language_model import score_texts
 from grumble.llm.licenses import scan_licenses
+from grumble.llm.mixing import mix_sources
 from grumble.llm.near_text import near_duplicates
 from grumble.llm.near_vectors import near_vectors
 from grumble.llm.packing import pack_documents
 from grumble.llm.private_data import BASE_KINDS, private_spans
 from grumble.llm.quality import fit_quality, score_quality
+from grumble.llm.search import search
 
 #: Documents that score lower are junk.
 LEAST_QUALITY = 0.3
@@ -82,3 +85,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
     scored = score_quality(docs, fit_quality(docs))
     return scored.select(F.col("id").alias("doc_id"), "score", (F.col("score") >= LEAST_QUALITY).alias("keep"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")
+    return search(docs, items).withColumnRenamed("id", "doc_id")
+
+
+def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 1, 2 and 3 in turn."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text", "source")
+    return mix_sources(docs).withColumnRenamed("id", "doc_id")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16, its distance to the centroid, and how tight clusters are."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return cluster_vectors(vectors).withColumnRenamed("id", "vec_id")
