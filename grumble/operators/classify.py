@@ -1,124 +1,46 @@
-"""Per-topic attribute classifiers and the review sentiment model, with Spark ML.
-
-Features are assembled into one vector column; every topic's model is an MLlib estimator so
-training is distributed. Cross-validation uses an explicit stratified fold column.
-"""
+"""Rows for the topic classifiers, and the review sentiment model with Spark ML."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grumble.functions import columns as C
 from grumble.functions import text as X
+from grumble.operators.running import running_sums
 
-FEATURE_ORDER = ["price", "rest_isna", "stars", "num_of_categ", "st_over_am"]
-
-
-def feature_vector(df: DataFrame) -> DataFrame:
-    """Add ``features``: price, missing-price flag, stars, category count, rating per review,
-    then the category flags in the stored label order."""
-    head = F.array(*[F.col(c).cast("double") for c in FEATURE_ORDER])
-    flags = F.transform("category_flags", lambda x: x.cast("double"))
-    return df.withColumn("features", array_to_vector(F.concat(head, flags)))
-
-
-def stratified_folds(df: DataFrame, by: Sequence[str], k: int = 5, salt: str = "fold") -> DataFrame:
-    """``fold`` in 0..k-1, dealt round-robin within each (by..., label) in hash order, so every
-    fold holds the same share of each class."""
-    w = Window.partitionBy(*by, "label").orderBy(C.hash_bucket(salt, "business_id", 1_000_000),
-                                                  "business_id")
-    return df.withColumn("fold", ((F.row_number().over(w) - 1) % k).cast("int"))
-
-
-@dataclass(frozen=True)
-class ForestGrid:
-    depths: tuple[int, ...] = (5, 8, 12)
-    features: tuple[int, ...] = (5, 10, 20, 25)
-    trees: int = 400
-    seed: int = 179
+#: Attributes other than category flags, in the order in which models know them.
+NUMBERS = ["price", "rest_isna", "stars", "num_of_categ", "st_over_am"]
 
 
-@dataclass(frozen=True)
-class BoostedGrid:
-    depths: tuple[int, ...] = (3, 6, 8)
-    rates: tuple[float, ...] = (0.05, 0.1)
-    rounds: int = 300
-    subsample: float = 0.8
-    seed: int = 179
+def cut_points(features: DataFrame, cuts: int = 31) -> list[list[float]]:
+    """For each of ``NUMBERS``, at most ``cuts`` values that divide the rows about evenly."""
+    shares = [i / (cuts + 1) for i in range(1, cuts + 1)]
+    found = features.agg(*(F.percentile_approx(F.col(x).cast("double"), shares).alias(x) for x in NUMBERS)).first()
+    return [sorted(set(found[x] or [])) for x in NUMBERS]
 
 
-def _forest(grid: ForestGrid, weighted: bool):
-    kwargs = dict(labelCol="label_d", featuresCol="features", numTrees=grid.trees, seed=grid.seed)
-    if weighted:
-        kwargs["weightCol"] = "weight"
-    est = RandomForestClassifier(**kwargs)
-    params = (
-        ParamGridBuilder()
-        .addGrid(est.maxDepth, list(grid.depths))
-        .addGrid(est.featureSubsetStrategy, [str(f) for f in grid.features])
-        .build()
-    )
-    return est, params
-
-
-def _boosted(grid: BoostedGrid, weighted: bool):
-    kwargs = dict(labelCol="label_d", featuresCol="features", maxIter=grid.rounds,
-                  subsamplingRate=grid.subsample, featureSubsetStrategy="sqrt", seed=grid.seed)
-    if weighted:
-        kwargs["weightCol"] = "weight"
-    est = GBTClassifier(**kwargs)
-    params = (
-        ParamGridBuilder()
-        .addGrid(est.maxDepth, list(grid.depths))
-        .addGrid(est.stepSize, list(grid.rates))
-        .build()
-    )
-    return est, params
+def bins(cuts: Sequence[Sequence[float]]) -> Column:
+    """The features as small whole numbers: how many cut points each attribute exceeds, then the
+    category flags. A missing attribute exceeds none."""
+    def exceeded(name: str, points: Sequence[float]) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, points)).cast("array<double>"), lambda x: F.col(name).cast("double") > x))
 
-
-def _evaluator():
-    return MulticlassClassificationEvaluator(
-        labelCol="label_d", predictionCol="prediction", probabilityCol="probability",
-        metricName="logLoss", eps=1e-15,
-    )
-
-
-def cross_validate_topic(
-    rows: DataFrame, model: str = "forest", forest: ForestGrid = ForestGrid(),
-    boosted: BoostedGrid = BoostedGrid(), parallelism: int = 8, weighted: bool = True,
-):
-    """Cross-validated mean log loss of every grid point for one topic's rows (features,
-    label_d, weight, fold). Returns (fitted CrossValidatorModel, [(depth, setting, loss)])."""
-    if model == "forest":
-        est, params = _forest(forest, weighted)
-    else:
-        est, params = _boosted(boosted, weighted)
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=params, evaluator=_evaluator(), foldCol="fold", numFolds=5,
-        parallelism=parallelism, seed=179,
-    )
-    fitted = cv.fit(rows)
-    out = []
-    for pm, loss in zip(params, fitted.avgMetrics):
-        named = {p.name: v for p, v in pm.items()}
-        depth = int(named["maxDepth"])
-        setting = float(named["featureSubsetStrategy"]) if model == "forest" else float(named["stepSize"])
-        out.append((depth, setting, float(loss)))
-    return fitted, out
+    return F.concat(F.array(*map(exceeded, NUMBERS, cuts)), F.col("category_flags")).cast("array<int>")
 
 
-def positive_probability(df: DataFrame) -> DataFrame:
-    return df.withColumn("p", vector_to_array("probability")[1])
+def stratified_folds(rows: DataFrame, folds: int = 5) -> DataFrame:
+    """Deal the rows of each (target, label) out to ``fold`` 0, 1, ... in turn, in a fixed random
+    order, so that all folds hold the same share of each label."""
+    dealt = rows.withColumn("one", F.lit(1)).withColumn("place", C.hash_bucket("fold", "business_id", 1 << 30))
+    dealt = running_sums(dealt, ["one"], ["place", "business_id"], ["target", "label"])
+    return dealt.withColumn("fold", (F.col("one_before") % folds).cast("int")).drop("one", "place", "one_before")
 
 
 # --------------------------------------------------------------------------------------------
@@ -139,12 +61,13 @@ def tokens_sql(text_col: str = "text", stop: Sequence[str] = X.ENGLISH_STOP_WORD
     )
 
 
-def sentiment_pipeline(features: int = 1 << 18) -> Pipeline:
-    """Tokens, hashed counts of all terms, IDF and multinomial naive Bayes; every text statistic
-    is fitted on the training rows only. No term is left out; rare ones may share a feature."""
+def sentiment_pipeline(most_terms: int = 1 << 18, least_reviews: int = 1) -> Pipeline:
+    """Tokens, counts over a vocabulary, IDF and multinomial naive Bayes; vocabulary and IDF are
+    fitted on the training rows only. The vocabulary has the ``most_terms`` most frequent terms
+    among those in at least ``least_reviews`` reviews."""
     return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {tokens_sql()} AS tokens FROM __THIS__"),
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features),
+        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=most_terms, minDF=least_reviews),
         IDF(inputCol="counts", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label_d", modelType="multinomial", smoothing=1.0),
     ])

@@ -104,12 +104,26 @@ def roc_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def log_loss(df: DataFrame, label: Column, p: Column, eps: float = 1e-15) -> DataFrame:
-    """(log_loss, n): mean negative log likelihood with p clipped to [eps, 1 - eps]."""
+def log_loss_term(label: Column, p: Column, eps: float = 1e-15) -> Column:
+    """Negative log likelihood of a row, with p clipped to [eps, 1 - eps]."""
     q = F.least(F.greatest(p.cast("double"), F.lit(eps)), F.lit(1 - eps))
     y = label.cast("double")
-    term = -(y * F.log(q) + (1 - y) * F.log(1 - q))
-    return df.agg(F.avg(term).alias("log_loss"), F.count("*").alias("n"))
+    return -(y * F.log(q) + (1 - y) * F.log(1 - q))
+
+
+def log_loss(df: DataFrame, label: Column, p: Column, eps: float = 1e-15) -> DataFrame:
+    """(log_loss, n): mean negative log likelihood with p clipped to [eps, 1 - eps]."""
+    return df.agg(F.avg(log_loss_term(label, p, eps)).alias("log_loss"), F.count("*").alias("n"))
+
+
+def confusion_counts(df: DataFrame, actual: Column, predicted: dict[str, Column]) -> DataFrame:
+    """(predictor, tp, fp, fn, tn, recall, precision) of several predictors over the same rows;
+    a rate is 0 when its denominator is."""
+    cells = {"tp": lambda p: p & actual, "fp": lambda p: p & ~actual, "fn": lambda p: ~p & actual, "tn": lambda p: ~p & ~actual}
+    wide = df.agg(*(F.count_if(cell(p)).alias(f"{name}__{c}") for name, p in predicted.items() for c, cell in cells.items()))
+    rows = F.array(*(F.struct(F.lit(name).alias("predictor"), *(F.col(f"{name}__{c}").alias(c) for c in cells)) for name in predicted))
+    return wide.select(F.inline(rows)).select(
+        "*", _rate(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"), _rate(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"))
 
 
 def weighted_f1(df: DataFrame, actual: Column, predicted: Column) -> DataFrame:
