@@ -187,7 +187,7 @@ def score_businesses(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def _ensure_trained(spark, data_dir):
     """Classifiers that an earlier run has saved are used again; their thresholds are written last."""
-    if not store.path_exists(spark, f"{_models_path(spark, data_dir, 'stand_in')}/thresholds/_SUCCESS"):
+    if not store.table_exists(spark, f"{_models_path(spark, data_dir, 'stand_in')}/thresholds"):
         fit_topic_classifiers(spark, data_dir)
 
 

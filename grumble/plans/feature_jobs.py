@@ -130,7 +130,7 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     and only ids it lacks get new codes after the existing ones."""
     path = session.data_output_path(spark, data_dir, "models", "id_codes")
     ids = _id_pairs(spark, data_dir).distinct()
-    if store.path_exists(spark, path):
+    if store.table_exists(spark, path):
         existing = spark.read.parquet(path)
         fresh = ids.join(existing.select("kind", "id"), ["kind", "id"], "left_anti")
         base = existing.groupBy("kind").agg(F.count("*").alias("n_existing"))

@@ -50,7 +50,7 @@ def train_warnings(spark: SparkSession, data_dir: str, active: Sequence[int] = A
 
 def _ensure_trained(spark, data_dir):
     """What an earlier run has saved is used again; the losses are written last."""
-    if not store.path_exists(spark, _trained_path(spark, data_dir, "held_out_losses", "_SUCCESS")):
+    if not store.table_exists(spark, _trained_path(spark, data_dir, "held_out_losses")):
         train_warnings(spark, data_dir)
 
 

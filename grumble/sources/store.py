@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to the end. The folder of an interrupted first write lacks
+    the mark that Spark leaves at the end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write Parquet, replacing an earlier run at the same path (reruns never append)."""
     writer = df.write.mode("overwrite")
@@ -54,8 +60,9 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def insert_if_absent(spark: SparkSession, batch: DataFrame, key: str, path: str) -> DataFrame:
     """Append to the collection at ``path`` only the batch rows whose key is not there yet, so
-    replaying a batch adds nothing; returns the collection."""
-    if path_exists(spark, path):
+    replaying a batch adds nothing; returns the collection. A first write that was interrupted is
+    written anew."""
+    if table_exists(spark, path):
         existing = spark.read.parquet(path).select(key)
         fresh = batch.join(existing, key, "left_anti")
         fresh.write.mode("append").parquet(path)
