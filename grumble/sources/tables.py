@@ -72,35 +72,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """JSON-lines files, plain or compressed, with a declared schema."""
-    return spark.read.schema(schema).json(path)
-
-
-def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Files each holding one JSON array of records."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:
-    """CSV with surrounding white space ignored, as hand-made exports often have it."""
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
-        .csv(path)
-    )
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One trimmed value per non-empty line, such as lists of zip codes or URLs."""
-    from pyspark.sql import functions as F
-
-    return (
-        spark.read.text(path)
-        .select(F.trim("value").alias("value"))
-        .filter(F.col("value") != "")
-    )
