@@ -1,18 +1,19 @@
 """Evaluation of predictors: confusion tables, cut-off accuracy, ROC, log loss, F1, z-tests and
 error measures, all as aggregations.
 
-ROC work first aggregates to one row per distinct score (and group), so the cumulative windows
-run over a table bounded by the number of distinct scores, not the number of rows.
+ROC work first aggregates to one row per distinct score (and group), whose counts are then summed
+over sorted ranges of scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grumble.functions import columns as C
+from grumble.operators.running import running_sums
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -72,26 +73,16 @@ def score_counts(df: DataFrame, label: Column, score: Column, by: Sequence[str]
 
 def roc_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by..., score, tpr, fpr): rates at threshold 'score >= s' for every distinct score s."""
-    w_all = Window.partitionBy(*by) if by else Window.partitionBy()
-    w_cum = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(F.desc("score")) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tot_p = F.sum("pos").over(w_all)
-    tot_n = F.sum("neg").over(w_all)
-    return counts.select(
-        *by, "score",
-        F.when(tot_p > 0, F.sum("pos").over(w_cum) / tot_p).alias("tpr"),
-        F.when(tot_n > 0, F.sum("neg").over(w_cum) / tot_n).alias("fpr"),
-    )
+    summed = running_sums(counts, ["pos", "neg"], ["score"], by, totals=True)
+    rate = lambda x: F.when(F.col(f"{x}_total") > 0, (F.col(f"{x}_total") - F.col(f"{x}_before")) / F.col(f"{x}_total"))
+    return summed.select(*by, "score", rate("pos").alias("tpr"), rate("neg").alias("fpr"))
 
 
 def roc_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by..., auc, positives, negatives): P(score of a positive > score of a negative) with ties
     counting one half, from per-score counts; null without positives or negatives."""
-    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("score") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    agg = below.groupBy(*by).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"),
+    agg = running_sums(counts, ["neg"], ["score"], by).groupBy(*by).agg(
+        F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("wins"),
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grumble.functions import columns as C
+from grumble.operators.running import interpolated_percentile
 from grumble.sources import store
 
 REVIEW_COLUMNS = [
@@ -201,8 +202,7 @@ def rating_moments(reviews: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    One aggregation pass computes every column's statistics; ``percentile`` keeps a map of
-    distinct values, so its memory grows with the number of distinct values, not rows.
+    One aggregation pass computes all but the quartiles, which come from sorted value counts.
     """
     aggs = []
     for c in columns:
@@ -212,7 +212,6 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
     wide = df.agg(*aggs)
@@ -223,14 +222,16 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__stddev").alias("stddev"),
             F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("p25"),
-            F.col(f"{c}__q")[1].alias("p50"),
-            F.col(f"{c}__q")[2].alias("p75"),
             F.col(f"{c}__max").alias("max"),
         )
         for c in columns
     ]
-    return wide.select(F.inline(F.array(*rows)))
+    long = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns))))
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    found = interpolated_percentile(long, "value", list(quartiles.values()), ["column"]).groupBy("column").agg(
+        *(F.max(F.when(F.col("share") == q, F.col("percentile"))).alias(name) for name, q in quartiles.items()))
+    return wide.select(F.inline(F.array(*rows))).join(found, "column", "left").select(
+        "column", "count", "mean", "stddev", "min", *quartiles, "max")
 
 
 def approx_quantiles(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grumble import session
 from grumble.functions import columns as C
-from grumble.operators import cold_start, recommend
+from grumble.operators import cold_start, evaluate, recommend, relational, running
 from grumble.plans import cold_start_jobs
 from grumble.sources import store
 
@@ -66,9 +66,9 @@ def test_percentiles_equal_numpy(spark):
     rows = [(rng.choice(["a", "b", None]), rng.choice([None, 1.0, rng.random(), 7.5])) for _ in range(400)] + [("one", 3.0), ("none", None)]
     frame = spark.createDataFrame(rows, "team string, x double").repartition(3)
     groups = {t: [x for team, x in rows if team == t and x is not None] for t in ("a", "b", None, "one")}
-    found = cold_start.interpolated_percentile(frame, "x", 0.985, ["team"]).collect()
+    found = running.interpolated_percentile(frame, "x", 0.985, ["team"]).collect()
     assert {x.team: x.percentile for x in found} == {t: pytest.approx(np.quantile(x, 0.985)) for t, x in groups.items()}
-    whole = cold_start.interpolated_percentile(frame, "x", F.array(F.lit(0.0), F.lit(0.25), F.lit(1.0))).collect()
+    whole = running.interpolated_percentile(frame, "x", [0.0, 0.25, 1.0]).collect()
     assert {x.share: x.percentile for x in whole} == {
         q: pytest.approx(np.quantile([x for _, x in rows if x is not None], q)) for q in (0.0, 0.25, 1.0)}
 
@@ -110,3 +110,20 @@ def test_interrupted_first_write_is_written_anew(spark, tmp_path):
     rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)  # as if it had stopped halfway
     for _ in range(2):
         assert sorted(map(tuple, store.insert_if_absent(spark, rows, "id", path).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_ranked_sums_over_many_distinct_scores(spark):
+    """ROC points, their area and quartiles of continuous scores, against sorting them all."""
+    rng = np.random.default_rng(1)
+    score, label = rng.random(20_000).round(5), rng.random(20_000) < 0.3
+    frame = spark.createDataFrame(list(zip(score.tolist(), label.tolist())), "score double, label boolean")
+    counts = evaluate.score_counts(frame, F.col("label"), F.col("score"))
+    points = {x.score: (x.tpr, x.fpr) for x in evaluate.roc_points(counts).collect()}
+    positive, negative = np.sort(score[label]), np.sort(score[~label])
+    assert len(points) == len(set(score))
+    for s, rates in [*points.items()][::50]:
+        assert rates == pytest.approx([1 - np.searchsorted(x, s) / len(x) for x in (positive, negative)])
+    wins = (np.searchsorted(negative, positive) + np.searchsorted(negative, positive, "right")).sum() / 2
+    assert evaluate.roc_auc(counts).first().auc == pytest.approx(wins / len(positive) / len(negative))
+    profile = relational.column_profile(frame, ["score"]).first()
+    assert [profile.p25, profile.p50, profile.p75] == pytest.approx(np.quantile(score, [0.25, 0.5, 0.75]))
