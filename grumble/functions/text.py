@@ -65,9 +65,15 @@ def _fold(value: str | None) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def fold_ascii(texts: pd.Series) -> pd.Series:
-    """NFKD decomposition with every non-ASCII code point removed; null gives ''."""
-    return texts.map(_fold)
+def _folded(texts: pd.Series) -> pd.Series:
+    return texts.map(_fold, na_action="ignore")
+
+
+def fold_ascii(text: Column) -> Column:
+    """NFKD decomposition with every non-ASCII code point removed; null gives ''. Only texts that
+    hold such code points leave the JVM."""
+    other = F.when(F.octet_length(text) != F.length(text), text)
+    return F.coalesce(_folded(other), text, F.lit(""))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -77,12 +83,12 @@ _VOWELS = frozenset("aeiou")
 
 
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    if word[i] != "y":
+        return word[i] not in _VOWELS
+    first = i  # of a run of y, every other one is a consonant
+    while first and word[first - 1] == "y":
+        first -= 1
+    return (i - first) % 2 == (0 if first == 0 or word[first - 1] in _VOWELS else 1)
 
 
 def _measure(stem: str) -> int:

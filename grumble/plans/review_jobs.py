@@ -62,10 +62,12 @@ GROUP BY b.city
 
 def report_cities_by_sql(spark: SparkSession, data_dir: str, statement: str = CITY_REPORT_SQL) -> DataFrame:
     """The result of a SELECT statement over the cleaned tables: ``business`` and ``review``
-    (restaurant reviews). By default it compares cities, to choose where to train."""
-    load_venue_dump(spark, data_dir).createOrReplaceTempView("business")
-    restaurant_reviews(spark, data_dir).createOrReplaceTempView("review")
-    return spark.sql(statement)
+    (restaurant reviews). By default it compares cities, to choose where to train. The names hold
+    in this statement only; views of the caller's session stay as they are."""
+    own = spark.newSession()
+    for name, table in (("business", load_venue_dump(own, data_dir)), ("review", restaurant_reviews(own, data_dir))):
+        table.createOrReplaceTempView(name)
+    return own.sql(statement)
 
 
 def load_reviewer_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from grumble.functions import text
 from grumble.operators import evaluate
-from grumble.plans import topic_jobs
+from grumble.plans import review_jobs, topic_jobs
 from grumble.sources import payloads, store
 
 
@@ -46,3 +47,24 @@ def test_stars_and_sample_are_tested_before_copies_are_dropped(spark, small_dir)
     plan = topic_jobs.sample_bad_reviews(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     below = plan.partition("Aggregate")[2]
     assert "< 3" in below and "md5(" in below
+
+
+def test_long_runs_of_y_have_a_stem():
+    assert text.porter_stem("y" * 3000 + "ing")
+    by_definition = lambda word, i: word[i] not in "aeiou" and (word[i] != "y" or i == 0 or not by_definition(word, i - 1))
+    for word in ("yyyay", "byyyy", "ayyy", "syzygy", "toy"):
+        assert [text._is_consonant(word, i) for i in range(len(word))] == [by_definition(word, i) for i in range(len(word))]
+
+
+def test_folding_to_ascii(spark):
+    rows = spark.createDataFrame([("plain\n",), ("café ﬁn 日",), ("",), (None,)], "x string")
+    assert [x[0] for x in rows.select(text.fold_ascii(F.col("x"))).collect()] == ["plain\n", "cafe fin ", "", ""]
+
+
+def test_sql_report_leaves_other_views_alone(spark, small_dir):
+    spark.range(3).createOrReplaceTempView("business")
+    try:
+        assert review_jobs.report_cities_by_sql(spark, small_dir).collect()
+        assert spark.table("business").count() == 3
+    finally:
+        spark.catalog.dropTempView("business")
