@@ -41,14 +41,14 @@ class PieceEncoder:
     A byte-level tokenizer never joins a space to what stands before it, and a newline between two
     other characters is a token of its own. So a text without neighbouring white space can be cut
     at its spaces without changing any id, and many parts can be encoded as lines of one string.
-    Other texts are encoded whole.
+    Other texts, and those that hold a special token's name, are encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.newline = self._encode(["\n"])[0]
         self.known: dict[str, bytes] = {}
 
@@ -70,7 +70,7 @@ class PieceEncoder:
                 start = end + 1
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [["", ""] if "\0" in x else ("\0" + x).split(" ") for x in texts]
+        cut = [["", ""] if "\0" in x or any(name in x for name in self.special) else ("\0" + x).split(" ") for x in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = set().union(*cut).difference(self.known)
