@@ -1,10 +1,10 @@
 """Find licence notices in texts by conditional compression.
 
-Words such as "licensed" mark places worth a look. Each licence template is aligned word by word
-with the text there, so that text before and after the notice doesn't count and close wordings of
-different licences stay apart. What was aligned is then compressed twice: on its own, and with the
-template as a raw dictionary. The more a template tells about the notice, the smaller the second
-result; that settles which of equally close templates is reported.
+Words such as "licensed" mark places worth a look. The block of words around such a place is
+compressed on its own, and with each licence template as a raw dictionary. The more a template tells
+about the block, the more bytes it saves, and that ranks the templates. The best are then aligned with
+the block word by word, until one is confirmed: few words differ, and none that tells licences apart.
+Templates that lack such words in the block can't be confirmed and aren't tried.
 """
 
 from __future__ import annotations
@@ -166,7 +166,9 @@ def _align(expected: list[str], found: list[str], cue: int) -> tuple[int, int, l
 
 def find_notices(text: str | None) -> list[Notice]:
     """All licence notices of a text in order; positions are in characters, end exclusive. Null and
-    empty texts hold none. An SPDX tag gives its whole expression as the licence."""
+    empty texts hold none. An SPDX tag gives its whole expression as the licence. ``saved`` is the share
+    of the block's compressed size that the template saves; templates that save as much go by their
+    order in ``TEMPLATES``."""
     found: list[Notice] = []
     if not text or not _CUE.search(text):
         return found
@@ -182,19 +184,23 @@ def find_notices(text: str | None) -> list[Notice]:
             done = bisect.bisect_left(ends, tag.end()) + 1
             found.append(Notice(tag[1], tag.start(), tag.end(), 1.0, ""))
             continue
-        confirmed = []
+        possible = []
         for index, (expected, needed, informed) in enumerate(_templates()):
             reach = len(expected) * 5 // 4 + 1
             first = max(done, cue - reach)
-            block = words[first : cue + reach]
-            if needed.issubset(block) and (place := _align(expected, block, cue - first)):
+            if needed.issubset(words[first : cue + reach]):
+                possible.append((index, expected, informed, first, cue + reach))
+        if not possible:
+            continue
+        block = " ".join(words[min(x[3] for x in possible) : max(x[4] for x in possible)]).encode()
+        alone = len(_compressor().compress(block))
+        ranked = sorted((len(x[2].compress(block)), x[0], x) for x in possible)
+        for size, index, (_, expected, _, first, last) in ranked:
+            if place := _align(expected, words[first:last], cue - first):
                 start, end, changed = place
-                notice = " ".join(block[start:end]).encode()
-                saved = 1 - len(informed.compress(notice)) / len(_compressor().compress(notice))
-                confirmed.append((2 * len(changed) - len(expected), -saved, index, first + start, first + end, changed))
-        if confirmed:
-            _, saved, index, start, done, changed = min(confirmed)
-            found.append(Notice(TEMPLATES[index][0], places[start][0], places[done - 1][1], -saved, " ".join(changed)))
+                done = first + end
+                found.append(Notice(TEMPLATES[index][0], places[first + start][0], places[done - 1][1], 1 - size / alone, " ".join(changed)))
+                break
     return found
 
 
