@@ -8,6 +8,9 @@ passage, and a banded alignment decides.
 
 Documents often copy only a part of a passage. Long passages are therefore also looked for as
 overlapping windows, each with its own bound; neighbouring windows that were found are joined.
+
+A passage of a few words shares too few q-grams with its copies for such a count. It is looked for
+as it stands, between word boundaries.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +29,10 @@ from grumble.llm.words import utf8
 
 #: Bytes in a q-gram: one machine word.
 Q = 8
-#: Bytes in a window of a long passage, and between the starts of two windows. Every copied part of
-#: WINDOW + STEP - 1 bytes holds a whole window.
-WINDOW = 96
-STEP = 32
+#: Bytes of the shortest part of a long passage that is always found, unless told otherwise.
+PART = 127
+#: Words without which a short text is no passage.
+LEAST_WORDS = 2
 #: Texts that are searched at once.
 TEXTS = 125
 #: Bytes of passages and windows that one scan of the documents looks for.
@@ -50,18 +54,26 @@ def _grams(text: np.ndarray) -> np.ndarray:
     return grams
 
 
+def windows(part: int) -> tuple[int, int]:
+    """Bytes in a window, and between the starts of two windows, such that every ``part`` bytes of a
+    passage hold a whole window."""
+    size = max(2 * Q, 3 * (part + 1) // 4)
+    return size, max(1, part + 1 - size)
+
+
 class Passages:
     """Index of the q-grams of the passages and, after them, of the windows of long passages.
     ``whole`` has the passage that each belongs to, ``offset`` its place there."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float):
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, part: int = PART):
+        self.window, step = windows(part)
         self.ids = [key for key, _ in items]
         self.texts = [_FOLD[np.frombuffer(text.encode(), np.uint8)] for _, text in items]
         self.whole, self.offset = list(range(len(items))), [0] * len(items)
         for item, text in enumerate(self.texts[:]):
-            if len(text) > WINDOW:
-                for start in (*range(0, len(text) - WINDOW, STEP), len(text) - WINDOW):
-                    self.texts.append(text[start : start + WINDOW])
+            if len(text) > self.window:
+                for start in (*range(0, len(text) - self.window, step), len(text) - self.window):
+                    self.texts.append(text[start : start + self.window])
                     self.whole.append(item)
                     self.offset.append(start)
         length = np.array([len(x) for x in self.texts])
@@ -128,9 +140,9 @@ def align(passage: np.ndarray, region: np.ndarray, edits: int) -> tuple[int, int
     return int(cost[end]), end
 
 
-def _join(text: np.ndarray, passage: np.ndarray, windows: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+def _join(text: np.ndarray, passage: np.ndarray, windows: list[tuple[int, int, int, int]], size: int) -> Iterator[tuple[int, int, int]]:
     """(start, end, edits) of the parts of a passage in a text, from its windows found there, as
-    (start, end, edits, offset in the passage). Windows that overlap in the text are one part."""
+    (start, end, edits, offset in the passage), each of ``size`` bytes. Windows that overlap in the text are one part."""
     windows = sorted(windows)
     while windows:
         start, end, edits, first = windows[0]
@@ -139,13 +151,41 @@ def _join(text: np.ndarray, passage: np.ndarray, windows: list[tuple[int, int, i
             end, first, last = max(end, windows[n][1]), min(first, windows[n][3]), max(last, windows[n][3])
             n += 1
         if n > 1:
-            edits = align(passage[first : last + WINDOW], text[start:end], len(passage))[0]
+            edits = align(passage[first : last + size], text[start:end], len(passage))[0]
         yield start, end, edits
         windows = windows[n:]
 
 
-def _find(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], edit_share: float) -> Iterator[pa.RecordBatch]:
-    passages = Passages(items, edit_share)
+def _find_short(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]]) -> Iterator[pa.RecordBatch]:
+    """Exact places of short passages, by one automaton for all of them. Each byte stands for a
+    character there, so that places are places in the UTF-8 text."""
+    plain = lambda text: _FOLD[np.frombuffer(text, np.uint8)].tobytes().decode("latin-1")
+    keys = defaultdict(list)
+    for key, text in items:
+        keys[plain(text.encode())].append(key)
+    automaton = ahocorasick.Automaton()
+    for text, own in keys.items():
+        automaton.add_word(text, (len(text), own))
+    automaton.make_automaton()
+    inside = lambda sign: sign.isalnum() or sign > "\x7f"
+    for batch in batches:
+        found = []
+        for row, raw in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
+            text = f" {plain(raw or b'')} "
+            for last, (length, own) in automaton.iter(text):
+                first = last - length + 1
+                if not (inside(text[first]) and inside(text[first - 1]) or inside(text[last]) and inside(text[last + 1])):
+                    start = len(raw[: first - 1].decode("utf-8", "replace"))
+                    size = len(raw[first - 1 : last].decode("utf-8", "replace"))
+                    found += [(row, key, start, start + size, 0) for key in own]
+        row, *columns = zip(*found, strict=True) if found else [[]] * 5
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"].take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in columns)],
+            ["id", "item_id", "start", "end", "edits"])
+
+
+def _find(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], edit_share: float, part: int) -> Iterator[pa.RecordBatch]:
+    passages = Passages(items, edit_share, part)
     for whole in batches:
         for start in range(0, whole.num_rows, TEXTS):
             batch = whole.slice(start, TEXTS)
@@ -175,7 +215,7 @@ def _find(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], edit_
                 elif not any(begin < b and a < end for a, b, _ in known):
                     parts[row, item].append((begin, end, best[0], passages.offset[piece]))
             for (row, item), windows in parts.items():
-                places[row, item] += _join(text, passages.texts[item], windows)
+                places[row, item] += _join(text, passages.texts[item], windows, passages.window)
             found = []
             for (row, item), spans in sorted(places.items()):
                 for begin, end, edits in spans:
@@ -188,29 +228,33 @@ def _find(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], edit_
                 ["id", "item_id", "start", "end", "edits"])
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, part: int = PART) -> DataFrame:
     """(id, item_id, start, end, edits) for every place in ``docs`` (id long, text string) that
     holds a passage of ``benchmark`` (item_id long, text string), or of a longer one any part of at
-    least WINDOW + STEP - 1 bytes.
+    least ``part`` bytes (20 at least).
 
     Upper and lower case of A-Z and kinds of white space don't count. Up to ``edit_share`` of a
     passage's or window's bytes may be inserted, deleted or replaced (fewer in passages under 100
     bytes).
-    Positions are in characters, end exclusive. Passages under 16 bytes, null and empty texts are
-    never found. Passages are sent to the executors in blocks of at most SCAN_BYTES (or one
+    Positions are in characters, end exclusive. Passages under 16 bytes are found as whole words and
+    without edits. A single short word, null and empty texts are no passages. Passages are sent to the executors in blocks of at most SCAN_BYTES (or one
     passage), with one scan of the documents for each block.
     """
     docs = docs.select(F.col("id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), F.trim("text").alias("text")).where(
-        f"octet_length(text) >= {2 * Q}").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    scans = -(-2 * size * (1 + WINDOW // STEP) // SCAN_BYTES) or 1
+    items = benchmark.select(F.col("item_id").cast("long"), F.trim("text").alias("text")).distinct()
+    short = F.octet_length("text") < 2 * Q
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    window, step = windows(part)
     found = None
-    for scan in range(scans):
-        block = [tuple(x) for x in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).collect()]
-        if block:
-            part = docs.mapInArrow(partial(_find, items=block, edit_share=edit_share),
-                                   "id long, item_id long, start long, end long, edits long")
-            found = found.union(part) if found else part
+    for chosen, copies, find in (
+            (~short, 2 * (1 + window // step), partial(_find, edit_share=edit_share, part=part)),
+            (short & (words >= LEAST_WORDS), 8, _find_short)):
+        own = items.where(chosen)
+        scans = -(-copies * (own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SCAN_BYTES)
+        for scan in range(scans):
+            block = [tuple(x) for x in own.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).collect()]
+            if block:
+                places = docs.mapInArrow(partial(find, items=block), "id long, item_id long, start long, end long, edits long")
+                found = found.union(places) if found else places
     return found if found else docs.limit(0).selectExpr(
         "id", "id as item_id", "id as start", "id as end", "id as edits")
