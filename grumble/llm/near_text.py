@@ -27,10 +27,12 @@ from grumble.llm import words as W
 from grumble.llm.components import connected_components
 from grumble.sources.store import snapshot
 
-#: Slots written per document and band. Bands that need more slots write only this many: a pair at
-#: the threshold agrees in over a third of all slots, so none of these with a chance under 1e-8.
-#: Bands that need fewer slots repeat the division with other hashes up to this number.
+#: Slots written per document and band, unless ``near_duplicates`` is told otherwise. A pair at the
+#: threshold agrees in over a third of all slots, so none of these with a chance under 1e-8. Bands
+#: that need fewer slots repeat the division with other hashes up to this number.
 SLOTS = 40
+#: Keeps the slot numbers of two bands apart.
+_BAND = 1 << 32
 #: Longs that hold the single-bit sketch.
 BITS = 8
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, SLOTS + 2, dtype=np.uint64)
@@ -45,9 +47,9 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array([*edges, edges[-1] * 100 // percent + 1])
 
 
-def _keys(shingles: np.ndarray, rows: np.ndarray, percent: int) -> pa.Array:
+def _keys(shingles: np.ndarray, rows: np.ndarray, percent: int, most: int = SLOTS) -> pa.Array:
     """Slot keys of each row: one for each slot that holds a shingle, for the row's own band
-    joined with the band below, and with the band above."""
+    joined with the band below, and with the band above. At most ``most`` slots are written."""
     count = np.diff(rows)
     edges = size_bands(percent, int(count.max(initial=0)))
     band = np.searchsorted(edges, count, "right") - 1
@@ -57,25 +59,27 @@ def _keys(shingles: np.ndarray, rows: np.ndarray, percent: int) -> pa.Array:
         top = edges[np.minimum(upper + 1, len(edges) - 1)] - 1
         differ = 2 * top * (100 - percent) // (100 + percent)
         need = np.where(differ > 0, differ + 1, SLOTS)  # without a difference only equal sets link
+        written = np.clip(need, SLOTS, max(most, SLOTS))
+        width = int(written.max(initial=SLOTS))
         use = (differ > 0)[of_row]
         values, row, slots = shingles[use], of_row[use], need[of_row[use]]
-        held = np.zeros(len(count) * SLOTS, np.uint64)
+        held = np.zeros(len(count) * width, np.uint64)
         turn = 0
         while len(values):
             slot = (W.mix(values ^ _SEEDS[turn]) % slots.astype(np.uint64)).astype(np.int64) + turn * slots
-            into = slot < SLOTS
-            np.bitwise_xor.at(held, row[into] * SLOTS + slot[into], W.mix(values[into]))
+            into = slot < written[row]
+            np.bitwise_xor.at(held, row[into] * width + slot[into], W.mix(values[into]))
             turn += 1
             more = turn * slots < SLOTS
             values, row, slots = values[more], row[more], slots[more]
-        place = np.arange(len(held)) % SLOTS + (np.repeat(upper, SLOTS) + 1) * SLOTS
-        found.append(np.where(held != 0, W.mix(held ^ W.mix(place.astype(np.uint64))), np.uint64(0)))
-    keys = np.concatenate([x.reshape(len(count), SLOTS) for x in found], axis=1)
+        place = np.arange(len(held)) % width + (np.repeat(upper, width) + 1) * _BAND
+        found.append(np.where(held != 0, W.mix(held ^ W.mix(place.astype(np.uint64))), np.uint64(0)).reshape(len(count), width))
+    keys = np.concatenate(found, axis=1)
     offsets = np.concatenate([[0], np.cumsum((keys != 0).sum(axis=1))])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[keys != 0].view(np.int64)))
 
 
-def _sketch(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterable[pa.RecordBatch], words: int, percent: int, slots: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             batch = whole.slice(start, 1000)
@@ -91,7 +95,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iter
             bits = np.packbits(odd).view(np.int64).reshape(n, BITS)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(np.diff(rows)), *map(pa.array, marks),
-                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(BITS)), _keys(shingles, rows, percent)],
+                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(BITS)), _keys(shingles, rows, percent, slots)],
                 ["id", "size", "mark1", "mark2", *(f"bits{i}" for i in range(BITS)), "keys"])
 
 
@@ -118,7 +122,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
         (100 + percent) * differ <= (100 - percent) * total)
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, slots: int = SLOTS) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs`` (id long, text string).
 
     Two documents link when the sets of their distinct ``words``-word shingles have a Jaccard
@@ -127,6 +131,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     blank text) link with nothing and keep their own id. Rows that share an id count as versions
     of one document; a row with a null id gets a null component.
 
+    A pair whose sets may differ in ``slots`` or more shingles can be missed, with a chance under 1e-8
+    (from 180 shingles on, by default). To rule that out, let ``slots`` exceed the number by which
+    the largest sets may differ; each document then takes room in proportion to its length.
+
     Documents with equal sets are first reduced to the one with the smallest id. In each slot the
     others are compared with one leader only, which joins most groups in a single pass; documents
     that meet in a slot and are still apart after that are compared with each other.
@@ -134,7 +142,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketch_type = "id long, size long, mark1 long, mark2 long, " + "".join(
         f"bits{i} long, " for i in range(BITS)) + "keys array<long>"
     docs = docs.select(F.col("id").cast("long"), "text")
-    sketched = snapshot(docs.mapInArrow(partial(_sketch, words=words, percent=percent), sketch_type), "sketches")
+    sketched = snapshot(docs.mapInArrow(partial(_sketch, words=words, percent=percent, slots=slots), sketch_type), "sketches")
     sets = sketched.where("size > 0 and id is not null").groupBy("mark1", "mark2", "size").agg(F.min("id").alias("lead"))
     leads = sketched.join(sets.select(F.col("lead").alias("id")), "id", "left_semi")
     slots = leads.select("id", F.explode("keys").alias("key"))
