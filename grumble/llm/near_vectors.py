@@ -30,12 +30,18 @@ SLACK = 0.4
 BLOCK = 1000
 
 
+def _codewords(size: int) -> int:
+    """Codewords of each half of vectors of one (even) length: short vectors lie close together on
+    few directions, so more would only repeat each other."""
+    return min(CODEWORDS, 2 * 4 ** min(size // 2 - 1, 10))
+
+
 @functools.lru_cache(maxsize=8)
 def _directions(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rotation and the codebooks of both halves for vectors of one (even) length."""
     rng = np.random.default_rng(size)
     rotation, _ = np.linalg.qr(rng.normal(size=(size, size)))
-    halves = rng.normal(size=(2, CODEWORDS, size // 2))
+    halves = rng.normal(size=(2, _codewords(size), size // 2))
     halves *= np.sqrt(size / 2) / np.linalg.norm(halves, axis=2, keepdims=True)
     return rotation, halves[0], halves[1]
 
@@ -140,7 +146,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     their cosine in double precision is at least ``cosine``. Null, empty and zero vectors, and
     those that hold null or non-finite numbers, link with nothing. n_links counts all linked
     vectors, copies included; component_id is the smallest id reachable by links, itself included,
-    and kept tells whether that is the vector itself.
+    and kept tells whether that is the vector itself. Rows that repeat an id are vectors of their own.
 
     Equal vectors are compared once. A group that passes one filter is compared in blocks, so that
     no task holds more than two blocks of it, and only counts and connecting links leave a task.
@@ -149,7 +155,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     sound = "label is not null and id is not null and size(vector) > 0 and not exists(vector, " \
             "x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(vector, x -> x != 0)"
     sets = snapshot(rows.where(sound).groupBy(F.xxhash64("label").alias("label"), "vector").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("size", F.size("vector")), "vectors")
+        F.min("id").alias("first_id"), F.count("*").alias("copies")).withColumn("size", F.size("vector")).withColumn(
+        "id", F.monotonically_increasing_id()), "vectors")  # different vectors may share their first id
     listed = snapshot(sets.select("id", "size", "vector").mapInArrow(_listed, "id long, codes array<int>"), "filters")
     member = sets.select("id", "label", "size").join(listed, "id").select("id", "label", "size", F.explode("codes").alias("code"))
     shared = member.groupBy("label", "size", "code").agg(F.count("*").alias("n")).where("n > 1")
@@ -164,7 +171,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     known = sets.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
         parts.withColumnRenamed("node", "id"), "id", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
+        F.coalesce("component", "id").alias("part"), "first_id")
+    known = known.drop("first_id").join(known.groupBy("part").agg(F.min("first_id").alias("component_id")), "part")
     linked = rows.where(sound).select("id", F.xxhash64("label").alias("label"), "vector").join(
         known, ["label", "vector"]).select("id", "n_links", "component_id")
     alone = rows.where(f"not coalesce({sound}, false)").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
