@@ -81,10 +81,12 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being prose rather than junk, and whether to keep it."""
+    """Each document's probability of being prose rather than junk, whether it is abusive, and whether
+    to keep it."""
     docs = _documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
     scored = score_quality(docs, fit_quality(docs))
-    return scored.select(F.col("id").alias("doc_id"), "score", (F.col("score") >= LEAST_QUALITY).alias("keep"))
+    return scored.select(
+        F.col("id").alias("doc_id"), "score", "abusive", ((F.col("score") >= LEAST_QUALITY) & ~F.col("abusive")).alias("keep"))
 
 
 def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ the labellers disagree.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,14 @@ SHORT = 40
 #: An objection is at least this many times likelier on a bad text than on a good one. Without
 #: that bound, a labeller that often objects alone would be taken for one that errs.
 TRUST = 100
+#: Insults and words of contempt.
+ABUSIVE_WORDS = (
+    "arsehole asshole bastard bitch bullshit clown cretin cunt degenerate despicable dickhead dimwit disgusting dumbass fool "
+    "freak fuck fucking garbage halfwit idiot idiotic idiots imbecile jerk loser losers lowlife lunatic moron moronic morons "
+    "motherfucker nitwit pathetic prick psycho repulsive scum scumbag shit shithead slut stupid subhuman swine thug trash twat "
+    "vermin whore wimp worthless").split()
+#: Words of an abusive text for each abusive one, at most.
+ABUSE_EVERY = 500
 LABELLERS = ("upper_case", "signs", "marked_words", "lone_signs", "repeated_words", "letters")
 
 # Byte classes: 0 space, 1 line break, 2 lower case or not ASCII, 3 upper case, 4 digit,
@@ -95,6 +104,13 @@ def examine(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return votes, table.astype(np.float32)
 
 
+@functools.cache
+def _abuse_hashes() -> np.ndarray:
+    """Hashes of the abusive words, alone and before a sentence sign."""
+    words = [word + sign for word in ABUSIVE_WORDS for sign in ("", *".,;:!?")]
+    return np.sort(W.hash_words(pa.array(words))[0])
+
+
 def label_model(votes: np.ndarray, times: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The probability that texts with each combination of votes are good, by
     expectation-maximisation over all combinations and their frequencies.
@@ -168,13 +184,29 @@ def fit_quality(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> Qualit
     votes, times = np.array([x[0] for x in counted]), np.array([x[1] for x in counted], float)
     good = dict(zip(map(tuple, votes.tolist()), label_model(votes, times), strict=True))
     share = min(1.0, training_texts / times.sum())
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)).limit(2 * training_texts)
+    last = min((1 << 63) - 1, round(share * (1 << 64)) - (1 << 63))  # of the hashes, which run from -2^63
+    chosen = docs.where(F.xxhash64("text") <= last).limit(2 * training_texts)
     rows = chosen.mapInArrow(_features, "votes array<int>, features binary").collect() or docs.limit(100).mapInArrow(
         _features, "votes array<int>, features binary").collect()
     features = np.stack([np.frombuffer(x[1], np.float32) for x in rows])
     return _train(features, np.array([good.get(tuple(x[0]), 0.5) for x in rows]))
 
 
+@F.pandas_udf(T.BooleanType())
+def _abusive(texts: pd.Series) -> pd.Series:
+    words, rows = W.hash_words(pa.array(texts, pa.large_string(), from_pandas=True))
+    found = np.concatenate([[0], np.cumsum(np.isin(words, _abuse_hashes()))])
+    times = found[rows[1:]] - found[rows[:-1]]
+    return pd.Series((times >= 2) & (times * ABUSE_EVERY >= np.diff(rows)))
+
+
+def is_abusive(text: str | Column) -> Column:
+    """Whether a text insults: it has two or more of ``ABUSIVE_WORDS``, and at least one in
+    ``ABUSE_EVERY`` words. This verdict is apart from quality, as insults may be well written. Null
+    and empty texts don't insult."""
+    return _abusive(text)
+
+
 def quality_of(text: str | Column, model: QualityModel | None) -> Column:
     """The probability that a text is good. Null and empty texts score as far as the bias goes;
     without a model all score 1."""
@@ -191,5 +223,6 @@ def quality_of(text: str | Column, model: QualityModel | None) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """(id, score) for every row of ``docs`` (id long, text string); see ``quality_of``."""
-    return docs.select(F.col("id").cast("long"), quality_of("text", model).alias("score"))
+    """(id, score, abusive) for every row of ``docs`` (id long, text string); see ``quality_of`` and
+    ``is_abusive``."""
+    return docs.select(F.col("id").cast("long"), quality_of("text", model).alias("score"), is_abusive("text").alias("abusive"))
