@@ -118,11 +118,12 @@ def identify_languages(pages: DataFrame, tables: dict[str, np.ndarray]) -> DataF
     long, url, html); ``tables`` come from ``fit_languages``.
 
     text_language is the verdict of the text alone; where two languages are equally likely the
-    first in the alphabet wins. A page without text, declaration and address gets the most common
+    first in the alphabet wins. Without ``tables`` all verdicts are null. A page without text, declaration and address gets the most common
     language. A page's own text never counts in the preferences of its host.
     """
     if not tables:
-        raise ValueError("no labelled text to learn languages from")
+        return pages.select(F.col("id").cast("long"), *(F.lit(None).cast(kind).alias(x) for x, kind in (
+            ("language", "string"), ("probability", "double"), ("text_language", "string"), ("declared", "string"), ("host", "string"))))
     languages = list(tables)
     host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     read = pages.select(
