@@ -3,13 +3,16 @@ texts, repeated rows and extra columns."""
 
 import collections
 import math
+import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from grumble.llm import benchmark_overlap, fixity, language_id, language_model, licenses, near_text, near_vectors, packing, private_data, quality
@@ -68,7 +71,7 @@ def test_near_duplicates_of_nothing(docs):
 
 def test_packing_is_a_round_trip(docs):
     rows = packing.pack_documents(docs, longest=64).collect()
-    tokenizer = packing.encoder(packing.os.path.join(packing.os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for key, text, _ in docs.collect():
         ids, at = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4"), 0
         for x in sorted((x for x in rows if x.id == key), key=lambda x: x.start):
@@ -187,8 +190,8 @@ def test_parts_of_benchmark_passages(spark):
         spark.createDataFrame(rows, "id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
     assert collections.Counter(x.id for x in found) == {1: 1, 2: 1, 4: 2}
     place = next(x for x in found if x.id == 1)
-    assert abs(place.start - len(other)) < benchmark_overlap.STEP and place.end == len(other + part)
-    assert place.edits <= benchmark_overlap.WINDOW // 10
+    assert abs(place.start - len(other)) < benchmark_overlap.windows(benchmark_overlap.PART)[1] and place.end == len(other + part)
+    assert place.edits <= benchmark_overlap.windows(benchmark_overlap.PART)[0] // 10
 
 
 @pytest.mark.parametrize(("license", "text"), [
@@ -266,10 +269,15 @@ def test_declared_language_settles_short_pages(spark):
 
 def test_quality_on_labelled_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select(F.col("doc_id").alias("id"), "text")
-    scores = dict(map(tuple, quality.score_quality(docs, quality.fit_quality(docs)).collect()))
+    found = {x.id: x for x in quality.score_quality(docs, quality.fit_quality(docs)).collect()}
+    scores = {key: x.score for key, x in found.items()}
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").collect()
     right = [(scores[x.doc_id] >= 0.3) == bool(x.quality) for x in labels]
     assert sum(right) / len(right) > 0.97
+    language = {x.doc_id: x.lang for x in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang").collect()}
+    insulting = [found[x.doc_id].abusive for x in labels if x.toxic and x.quality and language[x.doc_id] == "en"]
+    assert sum(insulting) / len(insulting) > 0.8
+    assert not any(found[x.doc_id].abusive for x in labels if not x.toxic)
     assert quality.fit_quality(docs.limit(0)) is None
 
 
@@ -280,3 +288,66 @@ def test_pipeline_on_odd_rows(spark, odd_dir):
         assert kept.columns == docs.columns, name
         assert 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_short_benchmark_items(spark):
+    docs = [(1, "é Short\tanswer 42."), (2, "short answer 421"), (3, "ashort answer 42"), (4, "answer"), (5, None), (6, "ü b c ü B c")]
+    items = [(1, "short answer 42"), (2, " Short answer 42"), (3, "answer"), (4, "b c"), (5, ""), (6, None)]
+    found = benchmark_overlap.benchmark_passages(
+        spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 17, 0), (1, 2, 2, 17, 0), (6, 4, 2, 5, 0), (6, 4, 8, 11, 0)]
+
+
+@pytest.mark.parametrize("part", [127, 60, 24])
+def test_shortest_part_of_a_passage(spark, part):
+    rng = random.Random(part)
+    item = invented(rng, 90)
+    starts = [rng.randrange(len(item) - part) for _ in range(20)]
+    rows = [(i, invented(rng, 20) + item[x:x + part] + invented(rng, 20)) for i, x in enumerate(starts)] + [(99, invented(rng, 300))]
+    found = benchmark_overlap.benchmark_passages(
+        spark.createDataFrame(rows, "id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"), part=part)
+    assert {x.id for x in found.collect()} == set(range(20))
+
+
+def test_every_slot_finds_every_pair():
+    """With enough slots, pairs just at the threshold always share one."""
+    rng = np.random.default_rng(0)
+    for _ in range(60):
+        size = int(rng.integers(5, 900))
+        common, a, b = rng.integers(1, 1 << 63, (3, size), dtype=np.uint64)
+        own = (size * 20 // 80) // 2  # of each alone: the union then holds 80 % common ones
+        sets = np.concatenate([np.sort(np.concatenate([common, x[:own]])) for x in (a, b)])
+        keys = near_text._keys(sets, np.array([0, size + own, 2 * (size + own)]), 80, most=10_000).to_pylist()
+        assert set(keys[0]) & set(keys[1])
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 6, 8, 10, 16])
+def test_filters_of_short_vectors(size):
+    """Almost every pair at the threshold shares a filter, and no vector passes very many."""
+    rng = np.random.default_rng(size)
+    first, noise = rng.normal(size=(2, 300, size))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    noise -= (noise * first).sum(axis=1, keepdims=True) * first
+    second = 0.98 * first + np.sqrt(1 - 0.98**2) * noise / np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
+    listed = [near_vectors.filters(x / np.linalg.norm(x, axis=1, keepdims=True)) for x in (first, second)]
+    assert sum(bool(set(a) & set(b)) for a, b in zip(*map(lambda x: [y.tolist() for y in x], listed))) >= 297
+    assert max(map(len, listed[0])) < 3000
+
+
+def test_vectors_that_share_an_id(spark):
+    rows = [(1, 0, [1.0, 0.0]), (1, 0, [0.0, 1.0]), (2, 0, [0.0, 1.0]), (3, 0, [1.0, 0.01]), (4, 0, [-1.0, 0.0])]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "id long, label int, vector array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 0, 4, True)]
+
+
+def test_abuse():
+    # Insults made up for the test.
+    texts = ["You idiot, you MORON!", "The clown made us laugh.", "A novel. " * 2000 + "stupid idiot", None, "", "fine words"]
+    assert quality._abusive.func(pd.Series(texts)).tolist() == [True, False, False, False, False, False]
+
+
+def test_pages_without_labelled_texts(spark):
+    pages = spark.createDataFrame([(1, "http://a.org", "<p>text"), (2, None, None)], "id long, url string, html string")
+    empty = spark.createDataFrame([("some text", None)], "text string, language string")
+    found = language_id.identify_languages(pages, language_id.fit_languages(empty)).collect()
+    assert {(x.id, x.language) for x in found} == {(1, None), (2, None)}
