@@ -15,7 +15,7 @@ from grumble.llm.jobs import LEAST_QUALITY
 from grumble.llm.near_text import near_duplicates
 from grumble.llm.packing import pack_documents
 from grumble.llm.private_data import mask_private_data
-from grumble.llm.quality import fit_quality, quality_of
+from grumble.llm.quality import fit_quality, is_abusive, quality_of
 from grumble.sources.store import snapshot
 
 
@@ -24,8 +24,10 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted to the same documents, takes for junk."""
-    return docs.where(quality_of("text", fit_quality(docs)) >= LEAST_QUALITY)
+    """Drop documents that the quality classifier, fitted to the same documents, takes for junk, and
+    abusive ones. Null and empty texts show no sign of junk and are kept, as far as the classifier
+    finds most texts good."""
+    return docs.where((quality_of("text", fit_quality(docs)) >= LEAST_QUALITY) & ~is_abusive("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
