@@ -40,9 +40,14 @@ def profile_reviews(
     ).filter(C.hash_bucket(SPLIT_SALT, "review_id") < split_below)
 
 
+def in_training_part() -> Column:
+    """Whether a review of the profile set also fits topic models."""
+    return C.hash_bucket(SPLIT_SALT, "review_id") < 800
+
+
 def training_reviews(restaurant: DataFrame) -> DataFrame:
     """The part of the profile set that fits topic models."""
-    return profile_reviews(restaurant, split_below=800)
+    return profile_reviews(restaurant).where(in_training_part())
 
 
 def stand_in_assigned(reviews: DataFrame, k: int = 18) -> DataFrame:

@@ -145,7 +145,7 @@ def _als_rows(spark, data_dir, m=12):
     codes = encode_ids(spark, data_dir)
     users = codes.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("code").alias("user_code"))
     items = codes.filter(F.col("kind") == "business").select(F.col("id").alias("business_id"), F.col("code").alias("item_code"))
-    rows = ratings.join(users, "user_id").join(items, "business_id")
+    rows = store.snapshot(ratings.join(users, "user_id").join(items, "business_id"), "coded_ratings")
     return TJ.split_labels(rows, (0.8, 0.2), ("train", "test"), seed="als"), codes
 
 

@@ -187,13 +187,12 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve overall ('all') and per state."""
     scored = _scored(spark, data_dir)
-    overall = E.roc_auc(E.score_counts(scored, F.col("label"), F.col("score"))).select(
-        F.lit("all").alias("group"), "auc", "positives", "negatives"
-    )
-    per_state = E.roc_auc(
-        E.score_counts(scored, F.col("label"), F.col("score"), ["state"]), ["state"]
-    ).select(F.col("state").alias("group"), "auc", "positives", "negatives")
-    return overall.unionByName(per_state)
+    by_state = E.score_counts(scored, F.col("label"), F.col("score"), ["state"])
+    groups = F.array(F.struct(F.lit(True).alias("whole"), F.lit("all").alias("group")),
+                     F.struct(F.lit(False).alias("whole"), F.col("state").alias("group")))
+    counts = by_state.select("score", "pos", "neg", F.inline(groups)).groupBy("whole", "group", "score").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return E.roc_auc(counts, ["whole", "group"]).drop("whole")
 
 
 def log_loss_of_rating_rule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -310,11 +310,20 @@ def _training_docs(spark, data_dir):
     return train.select("review_id", X.tokens(F.col("text")).alias("tokens"))
 
 
+def profile_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokenized profile set, written once: it holds the training reviews, and profiles users and
+    businesses."""
+    docs = _profile_set(spark, data_dir).select("review_id", "user_id", "business_id", X.tokens(F.col("text")).alias("tokens"))
+    return store.snapshot(docs, "profile_docs")
+
+
 def fit_and_save_topics(
-    spark: SparkSession, data_dir: str, config: TM.TopicConfig = TM.TFIDF_TOPICS
+    spark: SparkSession, data_dir: str, config: TM.TopicConfig = TM.TFIDF_TOPICS, docs: DataFrame | None = None
 ) -> PipelineModel:
-    """Fit a topic model on the training part, save it and export its tables."""
-    model = TM.fit_topic_model(_training_docs(spark, data_dir), config)
+    """Fit a topic model on the training part, save it and export its tables. ``docs`` are
+    ``profile_docs``, if the caller has them."""
+    train = _training_docs(spark, data_dir) if docs is None else docs.where(TP.in_training_part())
+    model = TM.fit_topic_model(train, config)
     path = model_path(spark, data_dir, config)
     model.write().overwrite().save(path)
     for name, table in TM.model_tables(spark, model).items():
@@ -344,11 +353,10 @@ def fit_count_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_scorecard(
-    spark: SparkSession, data_dir: str, model: PipelineModel
+    spark: SparkSession, data_dir: str, model: PipelineModel, docs: DataFrame
 ) -> DataFrame:
     """Scorecard of the overlap predictor when profiles come from a fitted model."""
     restaurant = restaurant_reviews(spark, data_dir)
-    docs = _profile_set(spark, data_dir).select("user_id", "business_id", X.tokens(F.col("text")).alias("tokens"))
     # Written once: users and businesses are both profiled from these rows.
     assigned = store.snapshot(TM.assign_topics(model, docs, ["user_id", "business_id"]), "assigned_topics")
     return TP.scorecard(TP.overlap_scores(restaurant, None, TP.topic_profiles(assigned)))
@@ -357,8 +365,9 @@ def model_scorecard(
 def evaluate_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship job: fit topics, profile users and businesses, score held-out reviews and
     compare with rating baselines. Saves the model and writes the scorecard table."""
-    model = fit_and_save_topics(spark, data_dir, TM.TFIDF_TOPICS)
-    card = model_scorecard(spark, data_dir, model)
+    docs = profile_docs(spark, data_dir)
+    model = fit_and_save_topics(spark, data_dir, TM.TFIDF_TOPICS, docs)
+    card = model_scorecard(spark, data_dir, model, docs)
     return store.write_and_reload(spark, card, session.data_output_path(spark, data_dir, "scorecards", "tfidf"))
 
 
@@ -367,8 +376,9 @@ def compare_topic_models(
     configs: Sequence[TM.TopicConfig] = (TM.COUNT_TOPICS, TM.TFIDF_TOPICS),
 ) -> DataFrame:
     """One overlap scorecard per topic-model configuration."""
+    docs = profile_docs(spark, data_dir)
     cards = [
-        model_scorecard(spark, data_dir, fit_and_save_topics(spark, data_dir, cfg))
+        model_scorecard(spark, data_dir, fit_and_save_topics(spark, data_dir, cfg, docs), docs)
         .select(F.lit(cfg.name).alias("config"), "*")
         for cfg in configs
     ]

@@ -34,8 +34,8 @@ def _trained_path(spark, data_dir, *parts):
 def train_warnings(spark: SparkSession, data_dir: str, active: Sequence[int] = ACTIVE, trees: int = 400) -> None:
     """Fit and save the complaint topics, the classifiers that tell them from attributes, and the
     thresholds; write the held-out log loss of each topic beside that of its training share."""
-    model = TJ.fit_and_save_topics(spark, data_dir)
-    docs = TJ._profile_set(spark, data_dir).select("user_id", "business_id", X.tokens(F.col("text")).alias("tokens"))
+    docs = TJ.profile_docs(spark, data_dir)
+    model = TJ.fit_and_save_topics(spark, data_dir, docs=docs)
     profiles = TP.topic_profiles(TM.assign_topics(model, docs, ["user_id", "business_id"])).where("kind = 'business'")
     matrix = store.snapshot(FE.topic_matrix(R.clean_venues(read_table(spark, data_dir, "venues")), profiles), "topic_matrix")
     scored = CJ.train_classifiers(spark, data_dir, matrix, CLASSIFIERS, active, weighted=False, trees=trees)
