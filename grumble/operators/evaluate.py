@@ -174,6 +174,32 @@ def proportion_test(
     return out.withColumn("reject", F.col("p_value") < alpha)
 
 
+def flag_scores(df: DataFrame, act: Column, predictors: dict[str, Column]) -> DataFrame:
+    """(predictor, accuracy, recall, precision) of several flags against ``act``, 0 on a zero
+    denominator, computed in a single aggregation."""
+    aggs = [F.count("*").alias("n"), F.count_if(act).alias("pos")]
+    for name, p in predictors.items():
+        aggs += [
+            F.count_if(p == act).alias(f"{name}__agree"),
+            F.count_if(p & act).alias(f"{name}__tp"),
+            F.count_if(p).alias(f"{name}__flagged"),
+        ]
+
+    def rate(num: str, den: str):
+        return F.when(F.col(den) == 0, F.lit(0.0)).otherwise(F.col(num) / F.col(den))
+
+    rows = [
+        F.struct(
+            F.lit(name).alias("predictor"),
+            rate(f"{name}__agree", "n").alias("accuracy"),
+            rate(f"{name}__tp", "pos").alias("recall"),
+            rate(f"{name}__tp", f"{name}__flagged").alias("precision"),
+        )
+        for name in predictors
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
 def rmse_rows(df: DataFrame, label: Column, models: dict[str, Column]) -> DataFrame:
     """(model, rmse, n): root mean squared error of each prediction over rows where it exists."""
     aggs = []

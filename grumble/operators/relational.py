@@ -87,10 +87,11 @@ def clean_reviewers(reviewers: DataFrame) -> DataFrame:
 
 
 def restaurant_reviews(
-    reviews: DataFrame, venues: DataFrame, below: float = 3, only_bad: bool = False
+    reviews: DataFrame, venues: DataFrame, below: float = 3, only_bad: bool = False, also: Sequence[str] = ()
 ) -> DataFrame:
     """Distinct reviews of restaurants with the business's stars as ``rating`` and ``bad``
-    (stars strictly below ``below``; null when stars is null); all of them or ``only_bad`` ones."""
+    (stars strictly below ``below``; null when stars is null); all of them or ``only_bad`` ones.
+    ``also`` names further columns of ``reviews`` to keep."""
     restaurants = venues.filter(C.is_restaurant("categories")).select(
         "business_id", F.col("stars").alias("rating")
     )
@@ -98,7 +99,7 @@ def restaurant_reviews(
     bad = F.col("stars") < below
     wanted = reviews.filter(bad) if only_bad else reviews
     return distinct_reviews(wanted.join(restaurants, "business_id").select(
-        "review_id", "user_id", "business_id", "stars", "rating", bad.alias("bad"), "text",
+        "review_id", "user_id", "business_id", "stars", "rating", bad.alias("bad"), "text", *also,
     ))
 
 

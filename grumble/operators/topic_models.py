@@ -38,6 +38,10 @@ TFIDF_TOPICS = TopicConfig()
 COUNT_TOPICS = TopicConfig(name="count", k=20, min_df=10, use_idf=False)
 
 
+class NoVocabularyError(ValueError):
+    """The documents are too few or too short for a topic model."""
+
+
 def fit_topic_model(docs: DataFrame, config: TopicConfig = TFIDF_TOPICS) -> PipelineModel:
     """Fit vocabulary, optional IDF and k-means on ``docs`` (review_id, tokens).
 
@@ -49,7 +53,7 @@ def fit_topic_model(docs: DataFrame, config: TopicConfig = TFIDF_TOPICS) -> Pipe
         vocab = TP.build_vocabulary(TP.document_terms(docs), config.min_df, config.vocab_size)
         terms = [r["term"] for r in vocab.orderBy("index").select("term").collect()]
         if not terms:
-            raise ValueError("no term reaches the minimum document frequency")
+            raise NoVocabularyError("no term reaches the minimum document frequency")
         counter = CountVectorizerModel.from_vocabulary(
             terms, inputCol="tokens", outputCol="counts"
         )

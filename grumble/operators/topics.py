@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grumble.functions import columns as C
+from grumble.operators import evaluate as E
 
 SAMPLE_SALT = "sample"
 SPLIT_SALT = "split"
@@ -118,38 +119,14 @@ SCORECARD_PREDICTORS = ("pred", "base", "base_35", "combo_base", "combo_35")
 
 
 def scorecard(scores: DataFrame) -> DataFrame:
-    """Accuracy, recall and precision of the five predictors against ``act`` (0 on a zero
-    denominator), computed in a single aggregation."""
-    predictors = {
+    """Accuracy, recall and precision of the five predictors against ``act``."""
+    return E.flag_scores(scores, F.col("act"), {
         "pred": F.col("pred"),
         "base": F.col("base"),
         "base_35": F.col("base_35"),
         "combo_base": F.col("pred") | F.col("base"),
         "combo_35": F.col("pred") | F.col("base_35"),
-    }
-    act = F.col("act")
-    aggs = [F.count("*").alias("n"), F.count_if(act).alias("pos")]
-    for name, p in predictors.items():
-        aggs += [
-            F.count_if(p == act).alias(f"{name}__agree"),
-            F.count_if(p & act).alias(f"{name}__tp"),
-            F.count_if(p).alias(f"{name}__flagged"),
-        ]
-    wide = scores.agg(*aggs)
-
-    def rate(num: str, den: str):
-        return F.when(F.col(den) == 0, F.lit(0.0)).otherwise(F.col(num) / F.col(den))
-
-    rows = [
-        F.struct(
-            F.lit(name).alias("predictor"),
-            rate(f"{name}__agree", "n").alias("accuracy"),
-            rate(f"{name}__tp", "pos").alias("recall"),
-            rate(f"{name}__tp", f"{name}__flagged").alias("precision"),
-        )
-        for name in predictors
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    })
 
 
 def leave_pair_out(restaurant: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ import math
 import pytest
 
 from grumble.plans import review_jobs as RJ
+from grumble.plans import taste_jobs as TA
 from grumble.plans import topic_jobs as TJ
+from grumble.plans import visit_jobs as VJ
 
 from .conftest import duck
 
@@ -27,6 +29,10 @@ CASES = [
     ("topic_overlap_scores", TJ.topic_overlap_scores, TJ.TOPIC_OVERLAP_SCORES_SQL),
     ("topic_overlap_scorecard", TJ.topic_overlap_scorecard, TJ.TOPIC_OVERLAP_SCORECARD_SQL),
     ("topic_sizes", TJ.topic_sizes, TJ.TOPIC_SIZES_SQL),
+    ("features_at_visit_time", VJ.features_at_visit_time, VJ.FEATURES_AT_VISIT_TIME_SQL),
+    ("find_declining_places", VJ.find_declining_places, VJ.FIND_DECLINING_PLACES_SQL),
+    ("learn_user_words", TA.learn_user_words, TA.LEARN_USER_WORDS_SQL),
+    ("profile_users_from_friends", TA.profile_users_from_friends, TA.PROFILE_USERS_FROM_FRIENDS_SQL),
 ]
 
 
