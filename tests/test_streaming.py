@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -17,12 +19,30 @@ def test_replayed_batch_is_idempotent(spark):
     SC.merge_earliest(spark, rows, "id", ["t"], path, 0)
     late = spark.createDataFrame([("a", 0, "late"), ("c", 9, "w")], "id string, t int, v string")
     SC.merge_earliest(spark, late, "id", ["t"], path, 1)
-    first = sorted(tuple(r) for r in SC.latest(spark, path).collect())
+    first = sorted(tuple(r) for r in SC.latest(spark, path, "id", ["t"]).collect())
     SC.merge_earliest(spark, late, "id", ["t"], path, 1)
-    assert sorted(tuple(r) for r in SC.latest(spark, path).collect()) == first
+    assert sorted(tuple(r) for r in SC.latest(spark, path, "id", ["t"]).collect()) == first
     assert first == [("a", 0, "late"), ("b", 5, "z"), ("c", 9, "w")]
 
 
+def test_many_batches_write_little_and_leave_other_folders_alone(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/coll"
+    rng, earliest, written = random.Random(2), {}, 0
+    files = lambda: {x: x.stat().st_mtime_ns for x in pathlib.Path(path).rglob("*.parquet")}
+    for batch_id in (*range(6), 7, 8, 8, 9, 10, 11, 12):  # one number is left out, one batch is replayed
+        rows = [(rng.randint(0, 40), rng.random()) for _ in range(10)] if batch_id != 8 else [(i, -i / 10) for i in range(10)]
+        before = files()
+        SC.merge_earliest(spark, spark.createDataFrame(rows, "id int, t double").coalesce(1), "id", ["t"], path, batch_id)
+        own = SC.version_name(batch_id)
+        assert {k: v for k, v in files().items() if own not in str(k)} == {k: v for k, v in before.items() if own not in str(k)}
+        written += spark.read.parquet(f"{path}/{own}").count()
+        for key, t in rows:
+            earliest[key] = min(t, earliest.get(key, t))
+        assert len(SC.folders(spark, path)) <= 4
+    assert dict(map(tuple, SC.latest(spark, path, "id", ["t"]).collect())) == earliest
+    assert written < 13 * 10 * 3
+
+
 def test_stream_equals_batch_and_restart_adds_nothing(spark, odd_dir):
     streamed = SJ.stream_scraped_reviews(spark, odd_dir)
     batch = IJ.first_scraped_records(IJ._scraped(spark, odd_dir))
