@@ -16,7 +16,7 @@ from grumble.operators import recommend as RC
 from grumble.operators import relational as R
 from grumble.plans import ingest_jobs as IJ
 from grumble.plans import topic_jobs as TJ
-from grumble.plans.review_jobs import rated_restaurant_reviews, restaurant_reviews
+from grumble.plans.review_jobs import LOAD_VENUE_DUMP_SQL, RESTAURANT_REVIEWS_SQL, rated_restaurant_reviews, restaurant_reviews
 from grumble.sources import store
 from grumble.sources.tables import read_table
 
@@ -209,3 +209,27 @@ def warm_cold_items(spark: SparkSession, data_dir: str, min_reviews: int = 5) ->
     path = session.data_output_path(spark, data_dir, "exports", "item_factors_csv")
     store.write_csv(out, path)
     return out
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect); tests compare the jobs with it.
+
+ACTIVE_RATINGS_SQL = f"""
+SELECT * FROM (SELECT review_id, user_id, business_id, stars, count(*) OVER (PARTITION BY user_id) AS user_count
+               FROM ({RESTAURANT_REVIEWS_SQL}) WHERE stars IS NOT NULL)
+WHERE user_count > 12
+"""
+
+MATRIX_DENSITY_SQL = f"""
+WITH r AS ({ACTIVE_RATINGS_SQL.replace('> 12', '> 0')}),
+k AS (SELECT m::INTEGER AS m, count(DISTINCT user_id) AS users, count(DISTINCT business_id) AS items, count(user_id) AS ratings
+      FROM range(30) x(m) LEFT JOIN r ON user_count > m GROUP BY m)
+SELECT *, ratings / nullif(users + items, 0) AS ratio, ratings / nullif(users * items, 0) AS fill FROM k
+"""
+
+TOPIC_MATRIX_SQL = f"""
+SELECT business_id, {', '.join(f"coalesce(list_contains(topics, {t}), false) AS cl_t{t}" for t in range(18))},
+       coalesce(len(topics), 0)::INTEGER AS how_many_cl, price, stars, categories_list
+FROM ({LOAD_VENUE_DUMP_SQL}) LEFT JOIN ({TJ.USER_BUSINESS_TOPICS_SQL}) ON kind = 'business' AND id = business_id
+WHERE is_restaurant
+"""

@@ -436,3 +436,45 @@ def result_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("image_url"), F.lit("")) == "", F.lit("")
     ).otherwise(F.concat(F.lit('<img src="'), C.html_escape("image_url"), F.lit('">')))
     return joined.select("request_id", "business_id", link.alias("link"), image.alias("image"))
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect); tests compare the jobs with it.
+
+SEARCH_REQUESTS_SQL = """
+WITH l AS (SELECT DISTINCT trim(location) AS location FROM lookups WHERE trim(location) <> '')
+SELECT location, (50 * i)::INTEGER AS "offset", replace(location, ' ', '+') AS query,
+       EXISTS (SELECT 1 FROM search_payloads s WHERE s.status = 200 AND trim(s.location) = l.location AND s."offset" = 50 * i) AS fetched
+FROM l, range(20) x(i)
+"""
+
+PAGE_URL_PARTS_SQL = """
+SELECT page_id, string_split(url, '?')[1] AS base_url, string_split(string_split(url, '?')[1], '/')[-1] AS alias_or_path,
+       string_split(url, '=')[-1] AS user_id,
+       coalesce(try_cast(nullif(regexp_extract(url, '[?&]rec_pagestart=([0-9]+)', 1), '') AS INTEGER), 0) AS page_offset
+FROM profile_pages
+"""
+
+MERGE_PAGE_CACHE_SQL = """
+SELECT url, coalesce(first(html ORDER BY fetched_at, page_id) FILTER (status = 200 AND html IS NOT NULL), 'Error') AS html,
+       count(*) FILTER (status = 200 AND html IS NOT NULL) > 0 AS cached, count(*) AS attempts
+FROM profile_pages GROUP BY url
+"""
+
+BAD_SCRAPED_REVIEWS_SQL = """
+SELECT id, user_id, alias, try_cast(trim(rating) AS DOUBLE) AS rating_value, text, scraped_at AT TIME ZONE 'UTC' AS scraped_at
+FROM scraped_reviews
+WHERE try_cast(trim(rating) AS DOUBLE) < 3
+"""
+
+SCRAPED_RATING_HISTOGRAM_SQL = """
+WITH f AS (SELECT rating FROM scraped_reviews QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at, text NULLS FIRST, rating NULLS FIRST) = 1)
+SELECT try_cast(trim(rating) AS DOUBLE) AS rating_value, count(*) AS n_reviews FROM f GROUP BY 1
+"""
+
+PROFILE_NEW_USERS_SQL = f"""
+WITH f AS (SELECT user_id, (length(text) % 18)::INTEGER AS topic FROM ({BAD_SCRAPED_REVIEWS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at, text) = 1),
+u AS (SELECT user_id, list_sort(list(DISTINCT topic)) AS topics, count(*) AS n_reviews FROM f GROUP BY user_id)
+SELECT user_id, topics, array_to_string(list_transform(topics, lambda t: 'cl_t' || t), ' ') AS labels, n_reviews FROM u
+"""

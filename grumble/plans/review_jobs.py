@@ -319,3 +319,54 @@ SELECT ((tt + tf) * (2.0 * tt / nullif(2 * tt + ft + tf, 0))
        (tt + ff) / n::DOUBLE AS accuracy, n
 FROM c
 """
+
+LOAD_REVIEW_DUMP_SQL = """
+SELECT DISTINCT review_id, user_id, business_id, stars, text, date, useful, funny, cool FROM reviews WHERE stars BETWEEN 1 AND 5
+"""
+
+_LABELS_SQL = "list_filter(list_transform(string_split(categories, ','), lambda x: trim(x, chr(32) || chr(9) || chr(10) || chr(13))), lambda x: x <> '')"
+
+LOAD_VENUE_DUMP_SQL = f"""
+SELECT business_id, name, city, stars, review_count, is_open, coalesce({_LABELS_SQL}, []) AS categories_list,
+       coalesce(contains(categories, 'Restaurants'), false) AS is_restaurant,
+       CASE WHEN p IN ('1', '2', '3', '4') THEN p::INTEGER ELSE 2 END AS price, coalesce(p NOT IN ('1', '2', '3', '4'), true) AS price_missing
+FROM (SELECT *, attributes.RestaurantsPriceRange2 AS p FROM venues)
+"""
+
+LOAD_REVIEWER_DUMP_SQL = """
+SELECT user_id, try_cast(member_since AS DATE) AS since,
+       CASE WHEN trim(friends) = 'None' THEN 0 ELSE coalesce(len(list_filter(string_split(friends, ','), lambda x: trim(x) <> '')), 0) END::INTEGER AS friend_count,
+       coalesce(list_sort(list_distinct(list_transform(string_split(elite, ','), lambda x: try_cast(trim(x) AS INTEGER)))), []) AS elite_years,
+       review_count, average_stars
+FROM reviewers
+"""
+
+CATEGORY_PREVALENCE_SQL = f"""
+WITH l AS (SELECT unnest(list_distinct({_LABELS_SQL})) AS label FROM venues)
+SELECT label, count(*) AS n_venues, count(*) / (SELECT count(*) FROM venues) AS share, count(*) / (SELECT count(*) FROM venues) >= 0.0005 AS kept
+FROM l GROUP BY label
+"""
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS "column", count(x) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, quantile_cont(x, 0.25) AS p25,
+       quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM (SELECT ({value})::DOUBLE AS x FROM venues)""" for name, value in {
+    **{x: x for x in ("stars", "review_count", "latitude", "longitude")},
+    "price": "CASE WHEN attributes.RestaurantsPriceRange2 IN ('1', '2', '3', '4') THEN try_cast(attributes.RestaurantsPriceRange2 AS INTEGER) END"}.items())
+
+_SCORED_SQL = f"""
+SELECT stars < 3 AS y, CASE WHEN rating <= 1 THEN 1 WHEN rating <= 3 THEN 1 - (rating - 1) / 10 WHEN rating <= 4 THEN 0.8 - (rating - 3) * 0.6
+       WHEN rating <= 5 THEN (5 - rating) / 5 ELSE 0 END::DOUBLE AS p
+FROM ({RESTAURANT_REVIEWS_SQL}) WHERE stars IS NOT NULL
+"""
+
+ROC_CURVE_SQL = f"""
+WITH g AS (SELECT p AS score, count(*) FILTER (y) AS a, count(*) FILTER (NOT y) AS b FROM ({_SCORED_SQL}) GROUP BY p)
+SELECT score, sum(a) OVER (ORDER BY score DESC) / nullif(sum(a) OVER (), 0) AS tpr, sum(b) OVER (ORDER BY score DESC) / nullif(sum(b) OVER (), 0) AS fpr
+FROM g
+"""
+
+LOG_LOSS_OF_RATING_RULE_SQL = f"""
+SELECT avg(-ln(CASE WHEN y THEN p ELSE 1 - p END)) AS log_loss, count(*) AS n
+FROM (SELECT y, least(greatest(p, 1e-15), 1 - 1e-15) AS p FROM ({_SCORED_SQL}))
+"""

@@ -486,3 +486,26 @@ def _topic_sizes_sql() -> str:
 
 
 TOPIC_SIZES_SQL = _topic_sizes_sql()
+
+
+def _split_sql() -> tuple[str, str]:
+    from grumble.plans.review_jobs import RESTAURANT_REVIEWS_SQL as rr_sql
+
+    bucket = _bucket_sql("split")
+    return f"""
+    SELECT review_id, CASE WHEN {bucket} < 800 THEN 'train' WHEN {bucket} < 900 THEN 'add' ELSE 'test' END AS split FROM ({rr_sql})
+    """, f"SELECT * EXCLUDE (bad) FROM ({rr_sql}) WHERE bad AND {_bucket_sql('sample')} < 127"
+
+
+SPLIT_REVIEWS_SQL, SAMPLE_BAD_REVIEWS_SQL = _split_sql()
+
+USER_TOPIC_FLAGS_SQL = f"""
+SELECT id AS user_id, t::INTEGER AS topic, list_contains(topics, t)::INTEGER AS flag
+FROM ({USER_BUSINESS_TOPICS_SQL}), range(18) x(t) WHERE kind = 'user' AND t NOT IN (6, 15)
+"""
+
+TOPIC_CORRELATION_SQL = f"""
+WITH f AS ({USER_TOPIC_FLAGS_SQL})
+SELECT a.topic AS topic_a, b.topic AS topic_b, corr(a.flag, b.flag) AS corr
+FROM f a JOIN f b ON a.user_id = b.user_id AND a.topic < b.topic GROUP BY a.topic, b.topic
+"""

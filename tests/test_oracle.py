@@ -6,6 +6,8 @@ import math
 
 import pytest
 
+from grumble.plans import feature_jobs as FJ
+from grumble.plans import ingest_jobs as IJ
 from grumble.plans import review_jobs as RJ
 from grumble.plans import taste_jobs as TA
 from grumble.plans import topic_jobs as TJ
@@ -29,6 +31,26 @@ CASES = [
     ("topic_overlap_scores", TJ.topic_overlap_scores, TJ.TOPIC_OVERLAP_SCORES_SQL),
     ("topic_overlap_scorecard", TJ.topic_overlap_scorecard, TJ.TOPIC_OVERLAP_SCORECARD_SQL),
     ("topic_sizes", TJ.topic_sizes, TJ.TOPIC_SIZES_SQL),
+    ("load_review_dump", RJ.load_review_dump, RJ.LOAD_REVIEW_DUMP_SQL),
+    ("load_venue_dump", RJ.load_venue_dump, RJ.LOAD_VENUE_DUMP_SQL),
+    ("load_reviewer_dump", RJ.load_reviewer_dump, RJ.LOAD_REVIEWER_DUMP_SQL),
+    ("category_prevalence", RJ.category_prevalence, RJ.CATEGORY_PREVALENCE_SQL),
+    ("column_profile", RJ.column_profile, RJ.COLUMN_PROFILE_SQL),
+    ("roc_curve", RJ.roc_curve, RJ.ROC_CURVE_SQL),
+    ("log_loss_of_rating_rule", RJ.log_loss_of_rating_rule, RJ.LOG_LOSS_OF_RATING_RULE_SQL),
+    ("split_reviews", TJ.split_reviews, TJ.SPLIT_REVIEWS_SQL),
+    ("sample_bad_reviews", TJ.sample_bad_reviews, TJ.SAMPLE_BAD_REVIEWS_SQL),
+    ("user_topic_flags", TJ.user_topic_flags, TJ.USER_TOPIC_FLAGS_SQL),
+    ("topic_correlation", TJ.topic_correlation, TJ.TOPIC_CORRELATION_SQL),
+    ("active_ratings", FJ.active_ratings, FJ.ACTIVE_RATINGS_SQL),
+    ("matrix_density", FJ.matrix_density, FJ.MATRIX_DENSITY_SQL),
+    ("topic_matrix", FJ.topic_matrix, FJ.TOPIC_MATRIX_SQL),
+    ("search_requests", IJ.search_requests, IJ.SEARCH_REQUESTS_SQL),
+    ("page_url_parts", IJ.page_url_parts, IJ.PAGE_URL_PARTS_SQL),
+    ("merge_page_cache", IJ.merge_page_cache, IJ.MERGE_PAGE_CACHE_SQL),
+    ("bad_scraped_reviews", IJ.bad_scraped_reviews, IJ.BAD_SCRAPED_REVIEWS_SQL),
+    ("scraped_rating_histogram", IJ.scraped_rating_histogram, IJ.SCRAPED_RATING_HISTOGRAM_SQL),
+    ("profile_new_users", IJ.profile_new_users, IJ.PROFILE_NEW_USERS_SQL),
     ("features_at_visit_time", VJ.features_at_visit_time, VJ.FEATURES_AT_VISIT_TIME_SQL),
     ("find_declining_places", VJ.find_declining_places, VJ.FIND_DECLINING_PLACES_SQL),
     ("learn_user_words", TA.learn_user_words, TA.LEARN_USER_WORDS_SQL),
