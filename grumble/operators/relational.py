@@ -304,3 +304,24 @@ def bad_probability_by_business(venues: DataFrame) -> DataFrame:
         C.bad_probability("stars").alias("p_bad"),
         C.clamp_rating("stars").alias("rating_clamped"),
     )
+
+
+def contained(texts: DataFrame, parts: DataFrame, q: int = 6) -> DataFrame:
+    """The distinct rows of ``parts`` (part) that occur somewhere in ``texts`` (text), exactly.
+
+    Each part is looked up by one of its runs of q characters, the one found in the fewest texts, and
+    only texts with that run are searched. Parts shorter than q are looked up whole.
+    """
+    parts, texts = parts.where("part is not null").distinct(), texts.where("text is not null").distinct()
+    size = F.least(F.length("part"), F.lit(q))
+    runs = lambda text, size: F.array_distinct(F.transform(
+        F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1)), lambda i: F.substr(F.col(text), i, size)))
+    sizes = [x.size for x in parts.select(size.alias("size")).distinct().collect()]  # at most q + 1 numbers
+    if not sizes:
+        return parts
+    found = texts.select("text", F.explode(F.array(*map(F.lit, sorted(sizes)))).alias("size")).select(
+        "text", F.explode(runs("text", F.col("size"))).alias("run"))
+    own = parts.select("part", F.explode(runs("part", size)).alias("run"))
+    rarest = own.join(found.groupBy("run").agg(F.count("*").alias("n")), "run", "left").groupBy("part").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)), "run"))["run"].alias("run"))
+    return rarest.join(found, "run").where(F.contains("text", "part")).select("part").distinct()

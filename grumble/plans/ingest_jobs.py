@@ -148,10 +148,13 @@ def display_addresses(spark: SparkSession, data_dir: str, sep: str = "") -> Data
     )
 
 
-def backfill_done_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each API business has a collected review, matched by the alias of review URLs."""
-    aliases = api_reviews(spark, data_dir).select("alias").distinct().withColumn("hit", F.lit(True))
-    return api_businesses(spark, data_dir).select("id", "alias").join(aliases, "alias", "left").select(
+def backfill_done_flag(spark: SparkSession, data_dir: str, anywhere: bool = False) -> DataFrame:
+    """Whether each API business has a collected review, matched by the alias of review URLs. With
+    ``anywhere``, the business's alias may stand anywhere in the URL instead."""
+    reviews, businesses = api_reviews(spark, data_dir), api_businesses(spark, data_dir).select("id", "alias")
+    aliases = R.contained(reviews.select(F.col("url").alias("text")), businesses.select(F.col("alias").alias("part"))).select(
+        F.col("part").alias("alias")) if anywhere else reviews.select("alias").distinct()
+    return businesses.join(aliases.withColumn("hit", F.lit(True)), "alias", "left").select(
         "id", "alias", F.coalesce("hit", F.lit(False)).alias("has_reviews")
     )
 
