@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -60,6 +61,20 @@ def test_pairs_and_borrowed_factors_equal_all_pairs(spark, monkeypatch, block):
             assert row.factors[i] == (pytest.approx(sum(values) / len(values)) if values else None)
         assert near or row.factors is None
 
+    highest, left_out = cold_start.highest_pairs(*items, 0.8)
+    again = {x.id: x for x in cold_start.borrow_factors(items[0], highest, table, 2, 0.8, left_out).collect()}
+    assert highest.count() + left_out.agg(F.sum("n")).first()[0] == len(expected) > 2 * highest.count()
+    assert {k: (x.n_neighbours, x.factors and pytest.approx(x.factors)) for k, x in again.items()} == {
+        k: (x.n_neighbours, x.factors) for k, x in borrowed.items()}
+
+
+def test_dealt_out_places_are_not_broadcast(spark):
+    """A place is copied to every block that it meets, which Spark's size estimates leave out."""
+    rng = random.Random(1)
+    items = [store.snapshot(cold_start.similarity_items(spark.createDataFrame(places(rng, x, 20), SCHEMA)), "places") for x in "cw"]
+    plan = cold_start.similar_pairs(*items)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[key#\d+, a#", plan)
+
 
 def test_percentiles_equal_numpy(spark):
     rng = random.Random(7)
