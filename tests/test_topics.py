@@ -115,3 +115,13 @@ def test_vocabulary_tie_break_and_min_df(spark):
     ], "review_id string, tokens array<string>")
     vocab = TP.build_vocabulary(TP.document_terms(docs), min_df=2, size=5)
     assert [tuple(r) for r in vocab.orderBy("index").collect()] == [("a", 0, 2, 3), ("b", 1, 2, 2)]
+
+
+def test_vocabulary_counts_no_terms_per_document(spark):
+    docs = spark.createDataFrame([
+        ("d1", ["b", "a", "a"]), ("d2", ["a", "b"]), ("d3", ["c"]), ("d4", []), ("d5", None),
+    ], "review_id string, tokens array<string>")
+    totals = TP.term_totals(docs)
+    assert sorted(map(tuple, totals.collect())) == [("a", 2, 3), ("b", 2, 2), ("c", 1, 1)]
+    assert [tuple(r) for r in TP.most_frequent(totals, 2, 5).orderBy("index").collect()] == [("a", 0, 2, 3), ("b", 1, 2, 2)]
+    assert "Aggregate [review_id" not in totals._jdf.queryExecution().optimizedPlan().toString()
