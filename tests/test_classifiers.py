@@ -91,6 +91,25 @@ def test_validation_tells_what_can_be_learnt(rows, validate):
     assert min(v for k, v in losses.items() if k[0] == 1) > 0.5  # labels without a pattern
 
 
+def test_forests_in_tasks_equal_those_grown_by_level(rows, monkeypatch):
+    rows = rows.where("target < 2")
+
+    def results():
+        whole = plan([0] * 25 + [1] * 25, depth=4)
+        one_each = rows.where("target = 0").select(F.col("key").cast("string").alias("id"), "bins")
+        p = {(x.id, x.target): x.p for x in trees.predict(one_each, trees.grow_forest(rows, whole, CUTS)).collect()}
+        losses = [trees.cross_validate_forest(rows, CUTS, [0, 1], 5, (0, 1, 3), (2, 6), 7, weighted=True),
+                  trees.cross_validate_boosted(rows, CUTS, [0, 1], 5, (1, 3), (0.5, 1.0), 4)]
+        return [p, *({(x.target, x.depth, x.setting): x.mean_log_loss for x in found.collect()} for found in losses)]
+
+    in_tasks = results()
+    with monkeypatch.context() as patched:
+        patched.setattr(trees, "grow", None)  # no level was exchanged
+        assert results() == [pytest.approx(x, abs=1e-12) for x in in_tasks]
+    monkeypatch.setattr(trees, "HELD", 100)
+    assert results() == [pytest.approx(x, abs=1e-9) for x in in_tasks]
+
+
 def test_missing_attributes_exceed_no_cut_point(spark):
     rows = spark.createDataFrame(
         [(None, True, 3.5, 2, 0.1, [0, 1]), (4, False, 5.0, None, 9.0, [1, 0])],
