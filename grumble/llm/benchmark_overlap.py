@@ -109,12 +109,18 @@ class Passages:
         band = (position - rows[row] - place) // self.width[item]
         half = np.int64(1) << 31
         marks = (row * len(self.texts) + item) * (2 * half) + band + half
-        marks, place = np.concatenate([marks, marks - 1]), np.concatenate([place, place])
 
         def enough(found: np.ndarray, count: np.ndarray) -> np.ndarray:
             return found[count >= self.needed[found // (2 * half) % len(self.texts)]]
 
-        likely = enough(*np.unique(marks, return_counts=True))
+        # A band counts the diagonals of its own mark and of the next one.
+        own, count = np.unique(marks, return_counts=True)
+        follows = np.diff(own, prepend=-2) == 1
+        both = count + np.append(np.where(follows, count, 0)[1:], 0)[: len(count)]
+        likely = np.sort(np.concatenate([enough(own, both), enough(own[~follows] - 1, count[~follows])]))
+        near = np.union1d(likely, likely + 1)
+        use = np.append(near, -1)[np.searchsorted(near, marks)] == marks
+        marks, place = np.concatenate([marks[use], marks[use] - 1]), np.concatenate([place[use], place[use]])
         # Repeated words hit one place of a passage again and again; each place counts once.
         use = np.isin(marks, likely)
         once = np.unique(np.stack([marks[use], place[use]]), axis=1)[0]
