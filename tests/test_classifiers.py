@@ -91,6 +91,17 @@ def test_validation_tells_what_can_be_learnt(rows, validate):
     assert min(v for k, v in losses.items() if k[0] == 1) > 0.5  # labels without a pattern
 
 
+def test_only_what_can_be_learnt_beats_bare_roots_beyond_doubt(rows):
+    found = trees.cross_validate_forest(rows, CUTS, [0, 1], 5, (0, 1, 3), (2, 6), 10, weighted=True).collect()
+    assert all(x.gain == 0 for x in found if x.depth == 0)
+    assert {x.target for x in found if x.gain > 2 * x.doubt} == {0}
+
+
+def test_grown_forests_stay_in_a_table(rows):
+    grown = trees.grow_forest(rows, plan([0] * 25 + [1] * 25), CUTS)
+    assert sorted((x.target, x.trees) for x in grown.collect()) == [(0, 5), (0, 20), (1, 5), (1, 20)]
+
+
 def test_forests_in_tasks_equal_those_grown_by_level(rows, monkeypatch):
     rows = rows.where("target < 2")
 
