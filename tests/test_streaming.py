@@ -65,3 +65,12 @@ def test_collection_replay_adds_no_rows(spark, odd_dir):
     first = IJ.collect_api_reviews(spark, odd_dir).count()
     assert IJ.collect_api_reviews(spark, odd_dir).count() == first
     assert IJ.collect_api_reviews(spark, odd_dir).select(F.countDistinct("id")).first()[0] == first
+
+
+def test_small_files_share_a_batch(spark, odd_dir, tmp_path):
+    rows = spark.read.parquet(f"{odd_dir}/review_payloads.parquet")
+    rows.repartition(12).write.parquet(str(tmp_path / "review_payloads.parquet"))
+    streamed = SJ.stream_api_reviews(spark, str(tmp_path))
+    batch = IJ.collect_api_reviews(spark, odd_dir).select(*streamed.columns)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+    assert SC.versions(spark, SJ._paths(spark, str(tmp_path), "review_payloads")[0] + "/reviews") == [0]
