@@ -23,14 +23,18 @@ from grumble.sources import store
 from grumble.sources.tables import read_table
 
 ACTIVE = C.DEFAULT_ACTIVE_TOPICS
+#: About how many reviews a task counts the words of.
+REVIEWS_IN_A_TASK = 20_000
 
 
 def learn_user_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical each word is of a user's complaints: restaurant reviews under three stars against
     those of four and more. Written as a table of user features."""
-    reviews = restaurant_reviews(spark, data_dir).where("stars < 3 or stars >= 4").select(
-        "user_id", "bad", X.tokens(F.col("text"), None).alias("tokens"))
-    return store.write_and_reload(spark, TA.typical_words(reviews), session.data_output_path(spark, data_dir, "features", "user_words"))
+    reviews = restaurant_reviews(spark, data_dir).where("stars < 3 or stars >= 4").select("user_id", "bad", "text")
+    # More reviews make more tasks, not larger ones: a task holds every term of its users.
+    tasks = -(-read_table(spark, data_dir, "reviews").count() // REVIEWS_IN_A_TASK) or 1
+    tokens = reviews.repartition(tasks, "user_id").select("user_id", "bad", X.tokens(F.col("text"), None).alias("tokens"))
+    return store.write_and_reload(spark, TA.typical_words(tokens), session.data_output_path(spark, data_dir, "features", "user_words"))
 
 
 def profile_users_from_friends(spark: SparkSession, data_dir: str, active: Sequence[int] = ACTIVE, most: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from grumble.operators import topics
+from grumble.plans import taste_jobs
 
 
 def test_rows_of_a_document_come_from_one_task(spark):
@@ -10,3 +11,10 @@ def test_rows_of_a_document_come_from_one_task(spark):
     terms = topics.document_terms(docs.repartition(6)).withColumn("task", F.spark_partition_id()).collect()
     assert len({(x.review_id, x.task) for x in terms}) == 60
     assert sum(x["count"] for x in terms) == 1800
+
+
+def test_more_tasks_count_the_same_words(spark, small_dir, monkeypatch):
+    words = lambda: sorted(map(tuple, taste_jobs.learn_user_words(spark, small_dir).collect()))
+    expected = words()
+    monkeypatch.setattr(taste_jobs, "REVIEWS_IN_A_TASK", 100)
+    assert words() == expected and expected
