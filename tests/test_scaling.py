@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from grumble.operators import topics
+from grumble.operators import classify, topics
 from grumble.plans import taste_jobs
 
 
@@ -18,3 +18,14 @@ def test_more_tasks_count_the_same_words(spark, small_dir, monkeypatch):
     expected = words()
     monkeypatch.setattr(taste_jobs, "REVIEWS_IN_A_TASK", 100)
     assert words() == expected and expected
+
+
+def test_fitted_sentiment_reads_tokens_once_and_scores_texts(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(classify.store, "snapshot", lambda df, name: written.append(df.columns) or df)
+    # Reviews made up for this test.
+    train = spark.createDataFrame([("The soup was awful", 1.0), ("A lovely soup", 0.0)] * 5, "text string, label_d double")
+    model = classify.fit_sentiment(train)
+    p = [x.p_bad for x in classify.score_sentiment(model, spark.createDataFrame([("AWFUL <b>the</b>",), ("lovely",), (None,)], "text string")).collect()]
+    assert written == [["label_d", "tokens"]]
+    assert p[0] > 0.5 > p[1] and abs(p[2] - 0.5) < 1e-9
