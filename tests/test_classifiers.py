@@ -121,6 +121,19 @@ def test_forests_in_tasks_equal_those_grown_by_level(rows, monkeypatch):
     assert results() == [pytest.approx(x, abs=1e-9) for x in in_tasks]
 
 
+def test_only_the_smaller_side_of_a_cut_is_summed(monkeypatch):
+    rng, seen = np.random.default_rng(4), []
+    bins = (rng.random((2000, 8)) < 0.1).astype(np.uint8)
+    whole = {"key": np.arange(2000), "fold": np.zeros(2000, int), "weight": np.ones(2000), "bins": bins,
+             "label": (rng.random(2000) < 0.05 + 0.1 * bins.sum(axis=1)).astype(float)}
+    sums = trees.Columns.sums
+    monkeypatch.setattr(trees.Columns, "sums", lambda self, x, rows, *groups: seen.append(len(rows)) or sums(self, x, rows, *groups))
+    grown = plan([0], draws=8, depth=6)
+    grown.value[:] = whole["label"].mean()
+    nodes = trees._forest(whole, np.array([0]), grown, np.ones(8, int), 1)
+    assert len(nodes["node"]) > 10 and 0 < max(seen) <= 1000
+
+
 def test_missing_attributes_exceed_no_cut_point(spark):
     rows = spark.createDataFrame(
         [(None, True, 3.5, 2, 0.1, [0, 1]), (4, False, 5.0, None, 9.0, [1, 0])],
